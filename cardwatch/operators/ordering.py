@@ -23,12 +23,15 @@ HASH_BUCKET_BITS = 10
 
 def ranked_by_bucket(df: DataFrame, bucket: Column, order: Sequence[Column], rank_col: str,
                      next_value: Column | None = None, next_col: str | None = None,
-                     total_col: str | None = None) -> DataFrame:
+                     total_col: str | None = None, counts_from: DataFrame | None = None) -> DataFrame:
     """Add a 1-based global rank over (bucket, *order), computed per bucket.
 
     With ``next_value``, also add ``next_col``: ``next_value`` of the row
     ranked immediately after (null for the last row). With ``total_col``,
-    also add the total number of rows.
+    also add the total number of rows. ``counts_from`` may give a cheaper
+    DataFrame holding exactly the same rows (the columns the bucket, order
+    and next value need), so the per-bucket counts do not recompute an
+    expensive plan behind ``df``.
     """
     b = "_cw_rank_bucket"
     keyed = df.withColumn(b, bucket)
@@ -38,8 +41,12 @@ def ranked_by_bucket(df: DataFrame, bucket: Column, order: Sequence[Column], ran
     if next_value is not None:
         ranked = ranked.withColumn("_cw_next", F.lead(next_value).over(w))
         # the first row of a bucket in rank order has the smallest order key
-        aggs.append(F.min_by(next_value, F.struct(*order)).alias("_cw_first"))
-    counts = keyed.groupBy(b).agg(*aggs)
+        if next_value is order[0]:
+            aggs.append(F.min(next_value).alias("_cw_first"))
+        else:
+            aggs.append(F.min_by(next_value, F.struct(*order)).alias("_cw_first"))
+    source = keyed if counts_from is None else counts_from.withColumn(b, bucket)
+    counts = source.groupBy(b).agg(*aggs)
     wo = Window.orderBy(b)
     offset_cols = [F.col(b), F.coalesce(F.sum("_cw_n").over(wo.rowsBetween(Window.unboundedPreceding, -1)),
                                         F.lit(0)).alias("_cw_offset")]
@@ -59,15 +66,16 @@ def ranked_by_bucket(df: DataFrame, bucket: Column, order: Sequence[Column], ran
 
 def with_time_order(df: DataFrame, ts: str = "payment_at", tiebreak: str = "id",
                     seq_col: str = "seq", gap_col: str = "seconds_to_next",
-                    bucket_micros: int = MICROS_PER_HOUR) -> DataFrame:
+                    bucket_micros: int = MICROS_PER_HOUR, counts_from: DataFrame | None = None) -> DataFrame:
     """Number rows 1.. by (ts, tiebreak) and add the seconds to the next row.
 
     Rows must have a non-null ``ts``. The gap is rounded half up; the last
-    row and rows tied with their successor get 0.
+    row and rows tied with their successor get 0. ``counts_from``: see
+    :func:`ranked_by_bucket`.
     """
     us = epoch_micros(ts)
     ranked = ranked_by_bucket(df, floor_div(us, bucket_micros), [us, F.col(tiebreak)], seq_col,
-                              next_value=us, next_col="_cw_next_us")
+                              next_value=us, next_col="_cw_next_us", counts_from=counts_from)
     gap = F.coalesce(seconds_half_up(F.col("_cw_next_us") - epoch_micros(ts)), F.lit(0).cast("long"))
     return ranked.withColumn(gap_col, gap).drop("_cw_next_us")
 

@@ -69,11 +69,23 @@ def period_features(payment: DataFrame, terminal: DataFrame, first: str, last: s
             .withColumn("day_of_year", utc_day_of_year("payment_at")))
 
 
+def period_rows(payment: DataFrame, terminal: DataFrame, first: str, last: str) -> DataFrame:
+    """(id, payment_at) of the rows the table keeps: current payments dated
+    in the period whose terminal is registered. A cheap skeleton of
+    :func:`period_features` for counting rows per time bucket."""
+    cur = current_payments(payment).select("id", "payment_at", "fk_terminal_id")
+    terms = terminal.select(F.col("id").alias("_t_id"))
+    return (cur.where(in_period("payment_at", first, last))
+            .join(terms, cur["fk_terminal_id"] == terms["_t_id"], "left_semi")
+            .select("id", "payment_at"))
+
+
 def build_fraud_dataset(payment: DataFrame, terminal: DataFrame,
                         first: str = PERIOD_FIRST, last: str = PERIOD_LAST) -> DataFrame:
     """The 25-column fraud feature table for ``first``..``last`` (UTC dates)."""
     rows = period_features(payment, terminal, first, last)
-    ordered = with_time_order(rows, ts="payment_at", tiebreak="id", seq_col="_seq", gap_col="time_btw_tx")
+    ordered = with_time_order(rows, ts="payment_at", tiebreak="id", seq_col="_seq", gap_col="time_btw_tx",
+                              counts_from=period_rows(payment, terminal, first, last))
     return ordered.select(
         F.col("_seq").alias("id"),
         "fk_card_id", "card_number", "terminal_name", "coord_x", "coord_y", "card_type", "card_model",
