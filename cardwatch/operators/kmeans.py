@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -86,7 +87,21 @@ def seed_centres(df: DataFrame, features: Sequence[str], key: str, k: int, seed:
 
 def fit_kmeans(df: DataFrame, features: Sequence[str], key: str, k: int = 5, max_passes: int = 5,
                seed: int = 42) -> tuple[list[Centre], list[int]]:
-    """Fit ``k`` centres; returns (centres in cluster order, last-pass sizes)."""
+    """Fit ``k`` centres; returns (centres in cluster order, last-pass sizes).
+
+    The rows are read once per seeding draw and once per pass, so they are
+    persisted (memory, spilling to disk) for the duration of the fit; a lost
+    executor's blocks are recomputed from the short lineage.
+    """
+    df = df.select(key, *features).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _fit(df, features, key, k, max_passes, seed)
+    finally:
+        df.unpersist()
+
+
+def _fit(df: DataFrame, features: Sequence[str], key: str, k: int, max_passes: int,
+         seed: int) -> tuple[list[Centre], list[int]]:
     centres = seed_centres(df, features, key, k, seed)
     sizes = [0] * len(centres)
     for _ in range(max_passes):
