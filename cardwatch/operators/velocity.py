@@ -186,3 +186,49 @@ def card_features_for(cur: DataFrame, targets: DataFrame, key: str = "id", card:
     joined = (tkeyed.join(prev, key, "left")
               .join(bucket_features, [card, _BUCKET], "inner"))
     return _gap_columns(joined).select(*targets.columns, *feature_names, "gap_any", "gap_same_day")
+
+
+def card_velocity_as_of(cur: DataFrame, card: str = "card_number", ts: str = "payment_at",
+                        amount: str = "amount", lookbacks: Sequence[tuple[str, int]] = DEFAULT_LOOKBACKS,
+                        bucket_micros: int = MICROS_PER_HOUR) -> DataFrame:
+    """Card windows that only see payments at or before each payment's time.
+
+    Same dates as :func:`with_card_features` (``d-k .. d``), but a payment
+    made later the same day does not count, so a live scorer can reproduce
+    the value at the moment of the payment. Payments at the identical time
+    count (they are simultaneous). Composed from three exact parts: whole
+    earlier dates from the card-day table, earlier time buckets of the same
+    date from the card-bucket table, and a running count inside the bucket.
+    Returns ``cur``'s key column ``id`` with ``tx_*`` and ``avg_*``.
+    """
+    keyed = _keyed(cur, card, ts, amount, bucket_micros)
+    buckets = keyed.groupBy(card, _BUCKET).agg(
+        F.count(F.lit(1)).alias("_n"), F.count(_CENTS).alias("_na"), F.sum(_CENTS).alias("_cs"),
+    ).withColumn(_DAY, floor_div(F.col(_BUCKET) * F.lit(bucket_micros), MICROS_PER_DAY))
+    days = buckets.groupBy(card, _DAY).agg(
+        F.sum("_n").alias("_n"), F.sum("_na").alias("_na"), F.sum("_cs").alias("_cs"))
+    wd = Window.partitionBy(card).orderBy(_DAY)
+    day_cols = [F.col(card), F.col(_DAY)]
+    for label, k in lookbacks:
+        frame = wd.rangeBetween(-k, -1)
+        day_cols += [F.coalesce(F.sum(c).over(frame), F.lit(0)).alias(f"_{c}_{label}") for c in ("_n", "_na", "_cs")]
+    earlier_days = days.select(*day_cols)
+    same_day = Window.partitionBy(card, _DAY).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    earlier_buckets = buckets.select(
+        card, _BUCKET, _DAY, *[F.coalesce(F.sum(c).over(same_day), F.lit(0)).alias(f"_{c}_sd") for c in ("_n", "_na", "_cs")])
+    bucket_parts = earlier_buckets.join(earlier_days, [card, _DAY], "inner").drop(_DAY)
+    upto = Window.partitionBy(card, _BUCKET).orderBy(_US).rangeBetween(Window.unboundedPreceding, 0)
+    rows = keyed.select("id", card, _BUCKET,
+                        F.count(F.lit(1)).over(upto).alias("_n_in"), F.count(_CENTS).over(upto).alias("_na_in"),
+                        F.coalesce(F.sum(_CENTS).over(upto), F.lit(0)).alias("_cs_in"))
+    joined = rows.join(bucket_parts, [card, _BUCKET], "inner")
+    out = [F.col("id")]
+    for label, _ in lookbacks:
+        n = F.col("_n_in") + F.col("__n_sd") + F.col(f"__n_{label}")
+        na = F.col("_na_in") + F.col("__na_sd") + F.col(f"__na_{label}")
+        cs = F.col("_cs_in") + F.col("__cs_sd") + F.col(f"__cs_{label}")
+        out += [n.cast("long").alias(f"tx_{label}"), mean_cents_half_away(cs, na).alias(f"avg_{label}")]
+    unmatched = cur.where(F.col(card).isNull() | F.col(ts).isNull()).select(
+        "id", *[F.lit(None).cast("long" if i % 2 == 0 else "double").alias(n)
+                for i, n in enumerate(x for label, _ in lookbacks for x in (f"tx_{label}", f"avg_{label}"))])
+    return joined.select(*out).unionByName(unmatched)

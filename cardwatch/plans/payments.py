@@ -22,7 +22,12 @@ from cardwatch.functions.time import (
 )
 from cardwatch.operators.current import current_payments
 from cardwatch.operators.ordering import with_time_order
-from cardwatch.operators.velocity import card_day_totals, card_features_for, with_card_features
+from cardwatch.operators.velocity import (
+    card_day_totals,
+    card_features_for,
+    card_velocity_as_of,
+    with_card_features,
+)
 from cardwatch.plans.fraud_dataset import PERIOD_FIRST, PERIOD_LAST, in_period
 from cardwatch.sources.tables import read_table
 
@@ -97,6 +102,18 @@ FROM p LEFT JOIN w ON w.id = p.id
 """
 
 
+def card_velocity_as_of_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card counts and means over 1, 7 and 32 dates that see only payments at or
+    before each payment's time: the leak-free windows a live scorer can compute."""
+    cur = _current(spark, data_dir).select("id", "card_number", "payment_at", "amount")
+    return card_velocity_as_of(cur)
+
+
+CARD_VELOCITY_AS_OF_SQL = CARD_VELOCITY_SQL.replace(
+    "q.card_number = s.card_number AND q.d BETWEEN s.d - 31 AND s.d",
+    "q.card_number = s.card_number AND q.d BETWEEN s.d - 31 AND s.d AND q.us <= s.us")
+
+
 def card_gap_seconds_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seconds since the card's previous payment, unbounded and within the same date."""
     return _features(spark, data_dir).select("id", "gap_any", "gap_same_day")

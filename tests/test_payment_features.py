@@ -14,6 +14,7 @@ CASES = [
     (pay.card_day_totals_job, pay.CARD_DAY_TOTALS_SQL),
     (pay.card_velocity_job, pay.CARD_VELOCITY_SQL),
     (pay.card_gap_seconds_job, pay.CARD_GAP_SECONDS_SQL),
+    (pay.card_velocity_as_of_job, pay.CARD_VELOCITY_AS_OF_SQL),
     (pay.global_time_order_job, pay.GLOBAL_TIME_ORDER_SQL),
     (pay.payment_calendar_flags_job, pay.PAYMENT_CALENDAR_FLAGS_SQL),
     (pay.payments_with_terminal_job, pay.PAYMENTS_WITH_TERMINAL_SQL),
