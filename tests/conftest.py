@@ -14,11 +14,11 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from cardwatch.session import local_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark():
+    from cardwatch.session import local_session
+
     session = local_session(cores=4, shuffle_partitions=4, app_name="cardwatch-tests")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="cardwatch-test-"))
@@ -26,10 +26,7 @@ def spark():
 
 
 def _data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
