@@ -31,3 +31,12 @@ def test_matches_reference_sf001(spark, sf001, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_on_odd_rows(spark, odd, job, sql):
     assert_same_rows(job(spark, odd), odd, sql)
+
+
+def test_lookup_for_chosen_cards(spark, sf001):
+    from cardwatch.sources.tables import read_table
+    everything = {r.card_number: r for r in pay.card_latest_features_job(spark, sf001).collect()}
+    chosen = sorted(everything)[:3] + ["no-such-card"]
+    some = pay.build_card_latest_features(read_table(spark, sf001, "payment"), read_table(spark, sf001, "terminal"),
+                                          cards=chosen).collect()
+    assert {r.card_number: r for r in some} == {c: everything[c] for c in chosen[:3]}
