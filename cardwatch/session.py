@@ -70,15 +70,13 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder; a private one is made only if none is set."""
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    """The shared checkpoint folder: ``spark.checkpoint.dir`` when the cluster
+    sets it, else the context's checkpoint folder; only when neither is set
+    (a laptop or a test) is a private folder created and registered."""
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cardwatch-"))
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="cardwatch-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
     if root.startswith("file:"):
         root = root[len("file:"):]
     return root

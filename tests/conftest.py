@@ -20,8 +20,8 @@ def spark():
     from cardwatch.session import local_session
 
     session = local_session(cores=4, shuffle_partitions=4, app_name="cardwatch-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="cardwatch-test-"))
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cardwatch-test-"))
     yield session
 
 
