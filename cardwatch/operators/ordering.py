@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardwatch.functions.time import MICROS_PER_HOUR, epoch_micros, floor_div, seconds_half_up
+from cardwatch.functions.time import MICROS_PER_MINUTE, epoch_micros, floor_div, seconds_half_up
 
 HASH_BUCKET_BITS = 10
 
@@ -66,7 +66,7 @@ def ranked_by_bucket(df: DataFrame, bucket: Column, order: Sequence[Column], ran
 
 def with_time_order(df: DataFrame, ts: str = "payment_at", tiebreak: str = "id",
                     seq_col: str = "seq", gap_col: str = "seconds_to_next",
-                    bucket_micros: int = MICROS_PER_HOUR, counts_from: DataFrame | None = None) -> DataFrame:
+                    bucket_micros: int = MICROS_PER_MINUTE, counts_from: DataFrame | None = None) -> DataFrame:
     """Number rows 1.. by (ts, tiebreak) and add the seconds to the next row.
 
     Rows must have a non-null ``ts``. The gap is rounded half up; the last

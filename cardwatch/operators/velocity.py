@@ -15,10 +15,11 @@ Definitions (all on current payments, UTC dates, card compared as exact text):
 
 Skew: one card can hold a large share of all payments, so nothing here is
 partitioned by the card alone. Payments are pre-aggregated per card and
-time bucket (an hour by default); the day windows run over the small
-card-day table and the gap look-back over the small card-bucket table, then
-both are joined back on (card, bucket). The only full-row shuffle is by
-(card, bucket), which spreads a hot card over all of its hours.
+time bucket (a minute by default); the day windows run over the small
+card-day table and the gap look-back over the card-bucket table, then both
+are joined back on (card, bucket). The only full-row shuffle is by (card,
+bucket), which spreads a hot card over every minute it pays in; the windows
+partitioned by card alone see at most one row per bucket or day.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from pyspark.sql import functions as F
 from cardwatch.functions.numeric import mean_cents_half_away, to_cents
 from cardwatch.functions.time import (
     MICROS_PER_DAY,
-    MICROS_PER_HOUR,
+    MICROS_PER_MINUTE,
     epoch_micros,
     floor_div,
     seconds_half_up,
@@ -132,7 +133,7 @@ def _null_features(df: DataFrame, feature_names: list[str]) -> DataFrame:
 def with_card_features(cur: DataFrame, card: str = "card_number", ts: str = "payment_at",
                        amount: str = "amount",
                        lookbacks: Sequence[tuple[str, int]] = DEFAULT_LOOKBACKS,
-                       bucket_micros: int = MICROS_PER_HOUR,
+                       bucket_micros: int = MICROS_PER_MINUTE,
                        only_days: tuple[int, int] | None = None) -> DataFrame:
     """``cur`` with ``tx_*``, ``avg_*``, ``gap_any`` and ``gap_same_day`` added.
 
@@ -164,7 +165,7 @@ def with_card_features(cur: DataFrame, card: str = "card_number", ts: str = "pay
 def card_features_for(cur: DataFrame, targets: DataFrame, key: str = "id", card: str = "card_number",
                       ts: str = "payment_at", amount: str = "amount",
                       lookbacks: Sequence[tuple[str, int]] = DEFAULT_LOOKBACKS,
-                      bucket_micros: int = MICROS_PER_HOUR) -> DataFrame:
+                      bucket_micros: int = MICROS_PER_MINUTE) -> DataFrame:
     """Card features for a few ``targets`` rows, with the windows over all of ``cur``.
 
     ``targets`` holds rows of ``cur`` (at least ``key``, ``card`` and
@@ -190,7 +191,7 @@ def card_features_for(cur: DataFrame, targets: DataFrame, key: str = "id", card:
 
 def card_velocity_as_of(cur: DataFrame, card: str = "card_number", ts: str = "payment_at",
                         amount: str = "amount", lookbacks: Sequence[tuple[str, int]] = DEFAULT_LOOKBACKS,
-                        bucket_micros: int = MICROS_PER_HOUR) -> DataFrame:
+                        bucket_micros: int = MICROS_PER_MINUTE) -> DataFrame:
     """Card windows that only see payments at or before each payment's time.
 
     Same dates as :func:`with_card_features` (``d-k .. d``), but a payment

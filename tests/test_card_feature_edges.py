@@ -49,11 +49,11 @@ def test_edge_rows(spark):
         assert (g.tx_1d, g.avg_1d, g.tx_7d, g.avg_7d, g.tx_30d, g.avg_30d, g.gap_any, g.gap_same_day) == row[4:], row
 
 
-def test_edge_rows_with_minute_buckets(spark):
+def test_edge_rows_with_hour_buckets(spark):
     df = spark.createDataFrame([(r[0], r[1], _t(r[2]), r[3]) for r in EDGE_ROWS],
                                "id long, card_number string, payment_at timestamp, amount double")
     got = {r.id: (r.tx_1d, r.avg_1d, r.tx_7d, r.avg_7d, r.tx_30d, r.avg_30d, r.gap_any, r.gap_same_day)
-           for r in with_card_features(df, bucket_micros=60_000_000).collect()}
+           for r in with_card_features(df, bucket_micros=3_600_000_000).collect()}
     assert got == {r[0]: r[4:] for r in EDGE_ROWS}
 
 
