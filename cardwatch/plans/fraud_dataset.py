@@ -69,15 +69,16 @@ def period_features(payment: DataFrame, terminal: DataFrame, first: str, last: s
             .withColumn("day_of_year", utc_day_of_year("payment_at")))
 
 
-def period_rows(payment: DataFrame, terminal: DataFrame, first: str, last: str) -> DataFrame:
-    """(id, payment_at) of the rows the table keeps: current payments dated
-    in the period whose terminal is registered. A cheap skeleton of
-    :func:`period_features` for counting rows per time bucket."""
-    cur = current_payments(payment).select("id", "payment_at", "fk_terminal_id")
+def period_rows(payment: DataFrame, terminal: DataFrame, first: str, last: str,
+                columns: tuple[str, ...] = ("id", "payment_at")) -> DataFrame:
+    """The payment ``columns`` of the rows the table keeps: current payments
+    dated in the period whose terminal is registered. A cheap skeleton of
+    :func:`period_features` (no windows) for row counts and category lists."""
+    cur = current_payments(payment).select(*dict.fromkeys([*columns, "payment_at", "fk_terminal_id"]))
     terms = terminal.select(F.col("id").alias("_t_id"))
     return (cur.where(in_period("payment_at", first, last))
             .join(terms, cur["fk_terminal_id"] == terms["_t_id"], "left_semi")
-            .select("id", "payment_at"))
+            .select(*columns))
 
 
 def build_fraud_dataset(payment: DataFrame, terminal: DataFrame,

@@ -27,7 +27,7 @@ from cardwatch.operators import encoding as E
 from cardwatch.operators.current import current_payments
 from cardwatch.operators.ordering import with_seeded_split
 from cardwatch.operators.smote import smote
-from cardwatch.plans.fraud_dataset import PERIOD_FIRST, PERIOD_LAST, build_fraud_dataset
+from cardwatch.plans.fraud_dataset import PERIOD_FIRST, PERIOD_LAST, build_fraud_dataset, period_rows
 from cardwatch.session import work_root
 from cardwatch.sources.schemas import ONE_HOT_FEATURES, ORDINAL_FEATURES
 from cardwatch.sources.tables import read_table
@@ -143,9 +143,15 @@ def training_matrix_ordinal_job(spark: SparkSession, data_dir: str) -> DataFrame
     return matrix
 
 
+def period_payment_columns(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Payment columns of the period's dataset rows, without computing features."""
+    return period_rows(read_table(spark, data_dir, "payment"), read_table(spark, data_dir, "terminal"),
+                       PERIOD_FIRST, PERIOD_LAST, columns)
+
+
 def ordinal_code_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reusable ordinal codes of terminal names and merchant categories of the period."""
-    return code_tables(period_dataset(spark, data_dir))
+    return code_tables(period_payment_columns(spark, data_dir, "terminal_name", "mcc"))
 
 
 def smote_oversample_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,7 +182,7 @@ def one_hot_encode_fitted_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Card model and card type categories fitted on the period, applied to all
     current payments; unseen categories are rejected to a quarantine."""
     root = work_root(spark, "one_hot_encode_fitted")
-    dataset = period_dataset(spark, data_dir).select("card_model", "card_type")
+    dataset = period_payment_columns(spark, data_dir, "card_model", "card_type")
     models = E.fit_categories(dataset, "card_model")
     types = E.fit_categories(dataset, "card_type")
     spark.createDataFrame([("card_model", v, i) for i, v in enumerate(models)]
