@@ -43,17 +43,21 @@ def period_dataset(spark: SparkSession, data_dir: str, first: str = PERIOD_FIRST
                                first, last)
 
 
-def one_hot_matrix(dataset: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
-    """id, fraud, the 12 one-hot features and split. Indicator columns are
-    fixed, so a category absent from the data still has its column."""
-    m = dataset.select(
+def one_hot_features(dataset: DataFrame) -> DataFrame:
+    """id, fraud and the 12 one-hot features. Indicator columns are fixed, so
+    a category absent from the data still has its column."""
+    return dataset.select(
         "id", F.col("fraud").cast("int").alias("fraud"),
         distance_from_origin(F.col("coord_x"), F.col("coord_y")).alias("distance"),
         F.coalesce((F.col("card_model") == "CHIP").cast("int"), F.lit(0)).alias("card_model_CHIP"),
         F.coalesce((F.col("card_model") == "VIRTUAL").cast("int"), F.lit(0)).alias("card_model_VIRTUAL"),
         F.coalesce((F.col("card_type") == "CREDIT").cast("int"), F.lit(0)).alias("card_type_CREDIT"),
         "amount", "tx_1d", "avg_1d", "tx_7d", "avg_7d", "tx_30d", "avg_30d", "time_btw_cc_tx")
-    return with_seeded_split(m, "id", seed)
+
+
+def one_hot_matrix(dataset: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
+    """:func:`one_hot_features` with the seeded 70/20/10 ``split``."""
+    return with_seeded_split(one_hot_features(dataset), "id", seed)
 
 
 def ordinal_matrix(dataset: DataFrame, terminal_codes: DataFrame, mcc_codes: DataFrame,
@@ -95,13 +99,19 @@ def materialise(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def stored_dataset(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """The period's fraud dataset written once below ``root``: the split and
+    the exports read it instead of recomputing the card windows."""
+    return materialise(period_dataset(spark, data_dir), os.path.join(root, "dataset"))
+
+
 def training_matrix_one_hot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label-first 12-feature one-hot matrix of the period, split 70/20/10.
 
     Writes train/validation/test as headerless CSV and a per-split report.
     """
     root = work_root(spark, "training_matrix_one_hot")
-    matrix = materialise(one_hot_matrix(period_dataset(spark, data_dir)), os.path.join(root, "matrix"))
+    matrix = materialise(one_hot_matrix(stored_dataset(spark, data_dir, root)), os.path.join(root, "matrix"))
     write_split_csv(matrix, ONE_HOT_FEATURES, os.path.join(root, "csv"))
     split_report(matrix).write.mode("overwrite").parquet(os.path.join(root, "report"))
     return matrix
@@ -116,7 +126,7 @@ def complete_rows(matrix: DataFrame, features: list[str], label: str = "fraud")
 
 def ordinal_outputs(spark: SparkSession, data_dir: str, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(matrix, code table, SMOTE training set), each written below ``root``."""
-    dataset = materialise(period_dataset(spark, data_dir), os.path.join(root, "dataset"))
+    dataset = stored_dataset(spark, data_dir, root)
     codes = materialise(code_tables(dataset), os.path.join(root, "codes"))
     matrix = materialise(
         ordinal_matrix(dataset, codes.where("column_name = 'terminal_name'"), codes.where("column_name = 'mcc'")),
@@ -163,7 +173,7 @@ def smote_oversample_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def smote_oversample_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """As smote_oversample with neighbours found along a few projections only."""
     root = work_root(spark, "smote_oversample_approx")
-    dataset = materialise(period_dataset(spark, data_dir), os.path.join(root, "dataset"))
+    dataset = stored_dataset(spark, data_dir, root)
     codes = code_tables(dataset)
     matrix = ordinal_matrix(dataset, codes.where("column_name = 'terminal_name'"), codes.where("column_name = 'mcc'"))
     train = complete_rows(matrix.where(F.col("split") == "train"), ORDINAL_FEATURES)
