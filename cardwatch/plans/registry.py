@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardwatch.session import path_exists
 from cardwatch.sources.schemas import MODEL_VERSION
 from cardwatch.sources.tables import read_table
 
@@ -81,12 +82,9 @@ WHERE rn = 1
 
 def registry_table(spark: SparkSession, data_dir: str, path: str) -> str:
     """Create the registry table at ``path`` from the source registry if it is new."""
-    try:
-        spark.read.schema(MODEL_VERSION).parquet(path).limit(1).collect()
-        return path
-    except Exception:  # the table does not exist yet
+    if not path_exists(spark, path):
         read_table(spark, data_dir, "model_version").write.mode("errorifexists").parquet(path)
-        return path
+    return path
 
 
 def append_registry_rows(spark: SparkSession, registry_path: str, rows: DataFrame) -> DataFrame:

@@ -82,6 +82,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system it names."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def work_root(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, below the checkpoint folder."""
     path = os.path.join(checkpoint_root(spark), "cardwatch", f"{name}-{uuid.uuid4().hex[:12]}")
