@@ -29,7 +29,9 @@ from cardwatch.operators.velocity import (
     with_card_features,
 )
 from cardwatch.plans.fraud_dataset import PERIOD_FIRST, PERIOD_LAST, in_period
+from cardwatch.session import work_root
 from cardwatch.sources.tables import read_table
+from cardwatch.streaming.current import merge_feed
 
 # DuckDB reference SQL: the current version of every payment id.
 CURRENT_PAYMENTS_SQL = """
@@ -46,8 +48,10 @@ def _current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_current_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payment feed merged into one row per id, its newest version."""
-    return _current(spark, data_dir)
+    """The payment feed, read with its declared schema, upserted by id into a
+    keyed current-state table holding each id's newest version."""
+    root = work_root(spark, "payment_current")
+    return merge_feed(spark, read_table(spark, data_dir, "payment"), root, batch_id="feed")
 
 
 def card_day_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
