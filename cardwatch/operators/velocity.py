@@ -79,8 +79,13 @@ def card_day_totals(cur: DataFrame, card: str = "card_number", ts: str = "paymen
 
 
 def _bucket_features(keyed: DataFrame, card: str, lookbacks: Sequence[tuple[str, int]],
-                     bucket_micros: int) -> tuple[DataFrame, list[str]]:
-    """Per (card, bucket): the latest time in earlier buckets and the day windows."""
+                     bucket_micros: int, as_of: bool = False) -> tuple[DataFrame, list[str]]:
+    """Per (card, bucket): the latest time in earlier buckets and the day windows.
+
+    With ``as_of``, the day windows cover only whole earlier dates and the
+    bucket carries the sums of earlier buckets of its own date; the rows add
+    their running sums inside the bucket.
+    """
     buckets = keyed.groupBy(card, _BUCKET).agg(
         F.count(F.lit(1)).alias("_n"),
         F.count(_CENTS).alias("_na"),
@@ -94,21 +99,41 @@ def _bucket_features(keyed: DataFrame, card: str, lookbacks: Sequence[tuple[str,
     day_cols = [F.col(card), F.col(_DAY)]
     feature_names: list[str] = []
     for label, k in lookbacks:
-        frame = wd.rangeBetween(-k, 0)
-        n = F.sum("_n").over(frame)
-        na = F.sum("_na").over(frame)
-        cs = F.sum("_cs").over(frame)
-        day_cols += [n.alias(f"tx_{label}"), mean_cents_half_away(cs, na).alias(f"avg_{label}")]
+        if as_of:
+            frame = wd.rangeBetween(-k, -1)
+            day_cols += [F.coalesce(F.sum(c).over(frame), F.lit(0)).alias(f"_p{c}_{label}")
+                         for c in ("_n", "_na", "_cs")]
+        else:
+            frame = wd.rangeBetween(-k, 0)
+            n = F.sum("_n").over(frame)
+            na = F.sum("_na").over(frame)
+            cs = F.sum("_cs").over(frame)
+            day_cols += [n.alias(f"tx_{label}"), mean_cents_half_away(cs, na).alias(f"avg_{label}")]
         feature_names += [f"tx_{label}", f"avg_{label}"]
     day_features = days.select(*day_cols)
 
     wb = Window.partitionBy(card).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    bucket_features = (buckets.select(card, _BUCKET, _DAY, F.max("_max_us").over(wb).alias("_prev_bucket_us"))
+    bucket_cols = [F.col(card), F.col(_BUCKET), F.col(_DAY), F.max("_max_us").over(wb).alias("_prev_bucket_us")]
+    if as_of:
+        same_day = Window.partitionBy(card, _DAY).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+        bucket_cols += [F.coalesce(F.sum(c).over(same_day), F.lit(0)).alias(f"_sd{c}") for c in ("_n", "_na", "_cs")]
+    bucket_features = (buckets.select(*bucket_cols)
                        .join(day_features, [card, _DAY], "inner")
                        .drop(_DAY))
     return bucket_features, feature_names
 
 
+def _as_of_windows(lookbacks: Sequence[tuple[str, int]]) -> list:
+    """tx_* and avg_* from the running, same-date and earlier-date parts."""
+    cols = []
+    for label, _ in lookbacks:
+        n = F.col("_in_n") + F.col("_sd_n") + F.col(f"_p_n_{label}")
+        na = F.col("_in_na") + F.col("_sd_na") + F.col(f"_p_na_{label}")
+        cs = F.col("_in_cs") + F.col("_sd_cs") + F.col(f"_p_cs_{label}")
+        cols += [n.cast("long").alias(f"tx_{label}"), mean_cents_half_away(cs, na).alias(f"avg_{label}")]
+    return cols
+
+
 def _gap_columns(joined: DataFrame) -> DataFrame:
     prev_bucket = F.col("_prev_bucket_us")
     prev_any = F.coalesce(F.col("_prev_in_bucket"), prev_bucket)
@@ -134,7 +159,7 @@ def with_card_features(cur: DataFrame, card: str = "card_number", ts: str = "pay
                        amount: str = "amount",
                        lookbacks: Sequence[tuple[str, int]] = DEFAULT_LOOKBACKS,
                        bucket_micros: int = MICROS_PER_MINUTE,
-                       only_days: tuple[int, int] | None = None) -> DataFrame:
+                       only_days: tuple[int, int] | None = None, as_of: bool = False) -> DataFrame:
     """``cur`` with ``tx_*``, ``avg_*``, ``gap_any`` and ``gap_same_day`` added.
 
     Every input row is kept; rows with a null card or time get null windows
@@ -142,17 +167,29 @@ def with_card_features(cur: DataFrame, card: str = "card_number", ts: str = "pay
     1970-01-01), only rows dated in that range are returned; the windows and
     gaps still see every row of ``cur``. The restriction is applied before
     the full-row shuffle, so a short period costs little.
+
+    With ``as_of``, the windows only count payments at or before each
+    payment's time (ties included): the value a live scorer sees at that
+    moment. The running part shares the (card, bucket) partitioning of the
+    gap, so it adds no shuffle.
     """
     keyed = _keyed(cur, card, ts, amount, bucket_micros)
-    bucket_features, feature_names = _bucket_features(keyed, card, lookbacks, bucket_micros)
+    bucket_features, feature_names = _bucket_features(keyed, card, lookbacks, bucket_micros, as_of)
 
-    wi = (Window.partitionBy(card, _BUCKET).orderBy(_US)
-          .rangeBetween(Window.unboundedPreceding, -1))
+    in_bucket = Window.partitionBy(card, _BUCKET).orderBy(_US)
+    wi = in_bucket.rangeBetween(Window.unboundedPreceding, -1)
     row_src = keyed
     if only_days is not None:
         row_src = keyed.where(F.col(_DAY).between(only_days[0], only_days[1]))
     rows = row_src.withColumn("_prev_in_bucket", F.max(_US).over(wi))
+    if as_of:
+        upto = in_bucket.rangeBetween(Window.unboundedPreceding, 0)
+        rows = (rows.withColumn("_in_n", F.count(F.lit(1)).over(upto))
+                .withColumn("_in_na", F.count(_CENTS).over(upto))
+                .withColumn("_in_cs", F.coalesce(F.sum(_CENTS).over(upto), F.lit(0))))
     joined = rows.join(bucket_features, [card, _BUCKET], "inner")
+    if as_of:
+        joined = joined.select("*", *_as_of_windows(lookbacks))
     with_feats = _gap_columns(joined).select(*cur.columns, *feature_names, "gap_any", "gap_same_day")
 
     unmatched_src = cur.where(F.col(card).isNull() | F.col(ts).isNull())
@@ -202,34 +239,5 @@ def card_velocity_as_of(cur: DataFrame, card: str = "card_number", ts: str = "pa
     date from the card-bucket table, and a running count inside the bucket.
     Returns ``cur``'s key column ``id`` with ``tx_*`` and ``avg_*``.
     """
-    keyed = _keyed(cur, card, ts, amount, bucket_micros)
-    buckets = keyed.groupBy(card, _BUCKET).agg(
-        F.count(F.lit(1)).alias("_n"), F.count(_CENTS).alias("_na"), F.sum(_CENTS).alias("_cs"),
-    ).withColumn(_DAY, floor_div(F.col(_BUCKET) * F.lit(bucket_micros), MICROS_PER_DAY))
-    days = buckets.groupBy(card, _DAY).agg(
-        F.sum("_n").alias("_n"), F.sum("_na").alias("_na"), F.sum("_cs").alias("_cs"))
-    wd = Window.partitionBy(card).orderBy(_DAY)
-    day_cols = [F.col(card), F.col(_DAY)]
-    for label, k in lookbacks:
-        frame = wd.rangeBetween(-k, -1)
-        day_cols += [F.coalesce(F.sum(c).over(frame), F.lit(0)).alias(f"_{c}_{label}") for c in ("_n", "_na", "_cs")]
-    earlier_days = days.select(*day_cols)
-    same_day = Window.partitionBy(card, _DAY).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    earlier_buckets = buckets.select(
-        card, _BUCKET, _DAY, *[F.coalesce(F.sum(c).over(same_day), F.lit(0)).alias(f"_{c}_sd") for c in ("_n", "_na", "_cs")])
-    bucket_parts = earlier_buckets.join(earlier_days, [card, _DAY], "inner").drop(_DAY)
-    upto = Window.partitionBy(card, _BUCKET).orderBy(_US).rangeBetween(Window.unboundedPreceding, 0)
-    rows = keyed.select("id", card, _BUCKET,
-                        F.count(F.lit(1)).over(upto).alias("_n_in"), F.count(_CENTS).over(upto).alias("_na_in"),
-                        F.coalesce(F.sum(_CENTS).over(upto), F.lit(0)).alias("_cs_in"))
-    joined = rows.join(bucket_parts, [card, _BUCKET], "inner")
-    out = [F.col("id")]
-    for label, _ in lookbacks:
-        n = F.col("_n_in") + F.col("__n_sd") + F.col(f"__n_{label}")
-        na = F.col("_na_in") + F.col("__na_sd") + F.col(f"__na_{label}")
-        cs = F.col("_cs_in") + F.col("__cs_sd") + F.col(f"__cs_{label}")
-        out += [n.cast("long").alias(f"tx_{label}"), mean_cents_half_away(cs, na).alias(f"avg_{label}")]
-    unmatched = cur.where(F.col(card).isNull() | F.col(ts).isNull()).select(
-        "id", *[F.lit(None).cast("long" if i % 2 == 0 else "double").alias(n)
-                for i, n in enumerate(x for label, _ in lookbacks for x in (f"tx_{label}", f"avg_{label}"))])
-    return joined.select(*out).unionByName(unmatched)
+    feats = with_card_features(cur, card, ts, amount, lookbacks, bucket_micros, as_of=True)
+    return feats.select("id", *[x for label, _ in lookbacks for x in (f"tx_{label}", f"avg_{label}")])

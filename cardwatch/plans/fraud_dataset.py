@@ -52,11 +52,13 @@ def in_period(ts: str, first: str, last: str):
     return (d >= F.lit(first).cast("date")) & (d <= F.lit(last).cast("date"))
 
 
-def period_features(payment: DataFrame, terminal: DataFrame, first: str, last: str) -> DataFrame:
+def period_features(payment: DataFrame, terminal: DataFrame, first: str, last: str,
+                    as_of: bool = False) -> DataFrame:
     """Current payments of the period that have a registered terminal, with
-    card features, coordinates and calendar columns (before global numbering)."""
+    card features, coordinates and calendar columns (before global numbering).
+    ``as_of`` counts only payments at or before each payment's time."""
     cur = current_payments(payment).select(*_PAYMENT_COLUMNS)
-    feats = with_card_features(cur, only_days=(day_number(first), day_number(last)))
+    feats = with_card_features(cur, only_days=(day_number(first), day_number(last)), as_of=as_of)
     terms = terminal.select(F.col("id").alias("_t_id"), "coord_x", "coord_y")
     joined = feats.join(terms, feats["fk_terminal_id"] == terms["_t_id"], "inner").drop("_t_id")
     night = night_flag("payment_at")
@@ -82,9 +84,14 @@ def period_rows(payment: DataFrame, terminal: DataFrame, first: str, last: str,
 
 
 def build_fraud_dataset(payment: DataFrame, terminal: DataFrame,
-                        first: str = PERIOD_FIRST, last: str = PERIOD_LAST) -> DataFrame:
-    """The 25-column fraud feature table for ``first``..``last`` (UTC dates)."""
-    rows = period_features(payment, terminal, first, last)
+                        first: str = PERIOD_FIRST, last: str = PERIOD_LAST, as_of: bool = False) -> DataFrame:
+    """The 25-column fraud feature table for ``first``..``last`` (UTC dates).
+
+    By default the card windows count every payment of a date, including
+    later ones (the table's historical definition); ``as_of`` builds the
+    leak-free variant whose windows stop at each payment's time.
+    """
+    rows = period_features(payment, terminal, first, last, as_of)
     ordered = with_time_order(rows, ts="payment_at", tiebreak="id", seq_col="_seq", gap_col="time_btw_tx",
                               counts_from=period_rows(payment, terminal, first, last))
     return ordered.select(
@@ -103,6 +110,14 @@ def fraud_dataset_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType) for f in FRAUD_DATASET.fields])
 
 
+def fraud_dataset_as_of_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fraud feature table with leak-free windows: only payments at or
+    before each payment's time count, as a live scorer would see them."""
+    df = build_fraud_dataset(read_table(spark, data_dir, "payment"), read_table(spark, data_dir, "terminal"),
+                             as_of=True)
+    return df.select(*[F.col(f.name).cast(f.dataType) for f in FRAUD_DATASET.fields])
+
+
 # Reference SQL (DuckDB) for the fraud feature table, written with self-joins
 # so that it shares nothing with the window-based plan above.
 FRAUD_DATASET_SQL = """
@@ -151,3 +166,8 @@ SELECT CAST(num.seq AS BIGINT) AS id, num.fk_card_id, num.card_number, num.termi
        CAST(round(num.fraud) AS INTEGER) AS fraud
 FROM num LEFT JOIN win w ON w.id = num.id
 """
+
+# Reference SQL (DuckDB) for the leak-free table: windows stop at each payment's time.
+FRAUD_DATASET_AS_OF_SQL = FRAUD_DATASET_SQL.replace(
+    "FROM sel s JOIN p q ON q.card_number = s.card_number AND q.d BETWEEN s.d - 31 AND s.d",
+    "FROM sel s JOIN p q ON q.card_number = s.card_number AND q.d BETWEEN s.d - 31 AND s.d AND q.us <= s.us")

@@ -61,3 +61,32 @@ def test_negative_and_half_cent_means_round_away_from_zero(spark):
     rows = [(1, "C", _t("2024-04-01 10:00:00"), -1.00), (2, "C", _t("2024-04-01 11:00:00"), -1.01)]
     df = spark.createDataFrame(rows, "id long, card_number string, payment_at timestamp, amount double")
     assert {r.avg_1d for r in with_card_features(df).collect()} == {-1.01}
+
+
+# The same rows with as-of windows: only payments at or before each payment's
+# time count (tx_1d, avg_1d, tx_7d, avg_7d, tx_30d, avg_30d), worked out by hand.
+AS_OF = {
+    1: (1, 100.0, 1, 100.0, 1, 100.0),
+    2: (1, 10.0, 1, 10.0, 2, 55.0),
+    3: (1, 20.0, 2, 15.0, 3, 43.33),
+    4: (3, 30.0, 4, 25.0, 5, 40.0),
+    5: (3, 30.0, 4, 25.0, 5, 40.0),
+    6: (1, 50.0, 4, 35.0, 5, 30.0),
+    7: (1, None, 1, None, 1, None),
+    8: (1, 1.0, 2, 1.0, 2, 1.0),
+    9: (2, 1.01, 3, 1.01, 3, 1.01),
+    10: (1, 5.0, 1, 5.0, 1, 5.0),
+    11: (1, 7.0, 2, 6.0, 2, 6.0),
+    12: (None,) * 6,
+    13: (None,) * 6,
+    14: (None,) * 6,
+}
+
+
+def test_edge_rows_as_of(spark):
+    from cardwatch.operators.velocity import card_velocity_as_of
+    df = spark.createDataFrame([(r[0], r[1], _t(r[2]), r[3]) for r in EDGE_ROWS],
+                               "id long, card_number string, payment_at timestamp, amount double")
+    got = {r.id: (r.tx_1d, r.avg_1d, r.tx_7d, r.avg_7d, r.tx_30d, r.avg_30d)
+           for r in card_velocity_as_of(df).collect()}
+    assert got == AS_OF

@@ -10,6 +10,7 @@ from cardwatch.plans import payments as pay
 
 CASES = [
     (fd.fraud_dataset_job, fd.FRAUD_DATASET_SQL),
+    (fd.fraud_dataset_as_of_job, fd.FRAUD_DATASET_AS_OF_SQL),
     (pay.payment_current_job, pay.CURRENT_PAYMENTS_SQL),
     (pay.card_day_totals_job, pay.CARD_DAY_TOTALS_SQL),
     (pay.card_velocity_job, pay.CARD_VELOCITY_SQL),
