@@ -7,21 +7,27 @@ the raw features, distance ties broken by the smaller id) and ``u`` in
 synthetic row's number, so the output is repeatable on any partitioning.
 
 Exact neighbours without comparing all pairs: every minority row is
-projected on the feature axis of greatest spread. Projection never
-lengthens a distance, so
+projected on a seeded random unit direction. Projection never lengthens a
+distance, so
 
 1. the k rows adjacent in projection order on each side give an upper
    bound ``r`` on each row's k-th neighbour distance, and
 2. every true neighbour lies within ``r`` of the row along the projection.
 
 Step 2 is an equi-join on projection bins (bin width = the median ``r``),
-filtered to the band, so the compared pairs grow with the local density, not
-with the square of the class. The approximate variant stops after step 1
-over several projections.
+filtered to the band. Identical feature vectors are collapsed first to
+their k+1 smallest ids (a top-k window that limits before its shuffle):
+ties are broken by the smaller id, so no other member of a group of copies
+can be a neighbour. The compared pairs therefore grow with the number of
+distinct vectors near each row, never with the square of a group of
+copies. The approximate variant stops after step 1 over several
+directions.
 """
 
 from __future__ import annotations
 
+import math
+import random
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -47,11 +53,20 @@ def _uniform(seed: int, salt: str, n: Column) -> Column:
     return bits.cast("double") / F.lit(float(2**52))
 
 
-def _projection(minority: DataFrame, features: Sequence[str]) -> tuple[str, float]:
-    """The feature with the largest population deviation, and that deviation."""
-    row = minority.agg(*[F.stddev_pop(f).alias(f) for f in features]).first()
-    best = max(features, key=lambda f: row[f] or 0.0)
-    return best, float(row[best] or 0.0)
+def unit_direction(features: Sequence[str], seed: int) -> list[float]:
+    """A seeded random unit vector over the features."""
+    rnd = random.Random(seed)
+    v = [rnd.gauss(0.0, 1.0) for _ in features]
+    norm = math.sqrt(sum(x * x for x in v)) or 1.0
+    return [x / norm for x in v]
+
+
+def _project(features: Sequence[str], direction: Sequence[float]) -> Column:
+    total = None
+    for f, w in zip(features, direction):
+        term = F.col(f) * F.lit(float(w))
+        total = term if total is None else total + term
+    return total
 
 
 def _rank_window_candidates(pts: DataFrame, proj: Column, k: int) -> DataFrame:
@@ -80,31 +95,29 @@ def nearest_neighbours(minority: DataFrame, features: Sequence[str], k: int = 5,
     ``_nn`` the neighbour's 0-based order.
     """
     pts = minority.select("id", *[F.col(f).cast("double").alias(f) for f in features])
-    axis, spread = _projection(pts, features)
     if approximate:
-        cands = _rank_window_candidates(pts, F.col(axis), k)
-        for j in range(1, projections):
-            direction = [F.lit(1.0) - F.lit(2.0) * _uniform(seed + j, f, F.lit(0)) for f in features]
-            proj = sum((F.col(f) * c for f, c in zip(features, direction)), F.lit(0.0))
-            cands = cands.unionByName(_rank_window_candidates(pts, proj, k))
-        cands = cands.dropDuplicates(["a", "b"])
-        return _top_k(cands, features, k)
-
-    bound = (_top_k(_rank_window_candidates(pts, F.col(axis), k), features, k)
+        cands = None
+        for j in range(projections):
+            more = _rank_window_candidates(pts, _project(features, unit_direction(features, seed + j)), k)
+            cands = more if cands is None else cands.unionByName(more)
+        return _top_k(cands.dropDuplicates(["a", "b"]), features, k)
+
+    proj = _project(features, unit_direction(features, seed))
+    bound = (_top_k(_rank_window_candidates(pts, proj, k), features, k)
              .groupBy(F.col("a.id").alias("id")).agg(F.sqrt(F.max("_d2")).alias("_r")))
     width_row = bound.agg(F.percentile_approx("_r", 0.5, 1000).alias("w"), F.max("_r").alias("m")).first()
-    width = float(width_row["w"] or 0.0) or float(width_row["m"] or 0.0) or (spread or 1.0)
-    with_r = pts.join(bound, "id", "inner")
+    width = float(width_row["w"] or 0.0) or float(width_row["m"] or 0.0) or 1.0
+    with_r = pts.join(bound, "id", "inner").withColumn("_p", proj)
     a = with_r.select(
-        F.struct(*[F.col(c) for c in pts.columns]).alias("a"),
-        F.explode(F.sequence(F.floor((F.col(axis) - F.col("_r")) / F.lit(width)),
-                             F.floor((F.col(axis) + F.col("_r")) / F.lit(width)))).alias("_bin"),
-        F.col("_r"))
-    b = pts.select(F.struct(*[F.col(c) for c in pts.columns]).alias("b"),
-                   F.floor(F.col(axis) / F.lit(width)).alias("_bin"))
+        F.struct(*[F.col(c) for c in pts.columns]).alias("a"), F.col("_p"), F.col("_r"),
+        F.explode(F.sequence(F.floor((F.col("_p") - F.col("_r")) / F.lit(width)),
+                             F.floor((F.col("_p") + F.col("_r")) / F.lit(width)))).alias("_bin"))
+    copies = Window.partitionBy(*features).orderBy("id")
+    members = pts.withColumn("_m", F.row_number().over(copies)).where(F.col("_m") <= k + 1).drop("_m")
+    b = members.select(F.struct(*[F.col(c) for c in pts.columns]).alias("b"), proj.alias("_pb"),
+                       F.floor(proj / F.lit(width)).alias("_bin"))
     band = (a.join(b, "_bin", "inner")
-            .where((F.col("a.id") != F.col("b.id"))
-                   & (F.abs(F.col(f"a.{axis}") - F.col(f"b.{axis}")) <= F.col("_r")))
+            .where((F.col("a.id") != F.col("b.id")) & (F.abs(F.col("_p") - F.col("_pb")) <= F.col("_r")))
             .select("a", "b"))
     return _top_k(band, features, k)
 

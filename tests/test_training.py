@@ -116,3 +116,22 @@ def test_fraud_rate_by_split_laws(spark, sf0001):
     for s in r.values():
         assert math.isclose(s.fraud_pct, 100 * s.frauds / s.rows)
     assert list(itertools.islice(ORDINAL_FEATURES, 2)) == ["hour", "terminal_code"]
+
+
+def test_neighbours_with_a_large_group_of_copies(spark):
+    import random
+    rnd = random.Random(9)
+    points = {}
+    for i in range(1, 41):
+        points[i] = (1.0, 2.0, 3.0)  # made-up copies of one vector
+    for i in range(41, 101):
+        points[i] = (rnd.random() * 5, rnd.random() * 5, rnd.random() * 5)
+    df = spark.createDataFrame([(i, *p) for i, p in points.items()], "id long, f1 double, f2 double, f3 double")
+    nn = nearest_neighbours(df, ["f1", "f2", "f3"], 5)
+    got = nn.select("a.id", "_nn", "b.id").collect()
+    mine: dict[int, list] = {}
+    for a, _, b in sorted(got, key=lambda r: (r[0], r[1])):
+        mine.setdefault(a, []).append(b)
+    assert mine == _brute_neighbours(points, 5)
+    # copies reach only the six smallest ids of their group
+    assert {b for a, b in ((r[0], r[2]) for r in got) if a <= 40} <= set(range(1, 7))
