@@ -69,5 +69,5 @@ def ordinal_code_table(df: DataFrame, col: str) -> DataFrame:
     order, as a double. Ranked without a single-task window: distinct values
     are bucketed by their first characters, which preserves the order."""
     values = df.where(F.col(col).isNotNull()).select(F.col(col).alias("value")).distinct()
-    ranked = ranked_by_bucket(values, F.substring("value", 1, 2), [F.col("value")], "_rank")
+    ranked = ranked_by_bucket(values, F.substring("value", 1, 4), [F.col("value")], "_rank")
     return ranked.select("value", (F.col("_rank") - 1).cast("double").alias("code"))

@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions.time import MICROS_PER_MINUTE, epoch_micros, floor_div, seconds_half_up
 
-HASH_BUCKET_BITS = 10
+# 2^20 hash buckets: about a million rows per ranking task at 10^12 rows;
+# only non-empty buckets reach the offsets table.
+HASH_BUCKET_BITS = 20
 
 
 def ranked_by_bucket(df: DataFrame, bucket: Column, order: Sequence[Column], rank_col: str,

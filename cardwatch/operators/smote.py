@@ -33,7 +33,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardwatch.operators.ordering import ranked_by_bucket
+from cardwatch.operators.ordering import HASH_BUCKET_BITS, ranked_by_bucket
 
 
 class TooFewMinorityRows(ValueError):
@@ -135,7 +135,8 @@ def smote(train: DataFrame, features: Sequence[str], label: str = "fraud", k: in
         raise TooFewMinorityRows(f"SMOTE needs at least {k + 1} minority rows, found {m}")
     minority = train.where(F.col(label) == 1)
     nn = nearest_neighbours(minority, features, k, approximate=approximate, seed=seed)
-    ranked = ranked_by_bucket(minority.select("id"), F.shiftright(F.xxhash64(F.lit(seed), F.col("id")), 54),
+    ranked = ranked_by_bucket(minority.select("id"),
+                              F.shiftright(F.xxhash64(F.lit(seed), F.col("id")), 64 - HASH_BUCKET_BITS),
                               [F.xxhash64(F.lit(seed), F.col("id")), F.col("id")], "_parent")
     links = (nn.join(ranked.select(F.col("id").alias("_aid"), "_parent"), F.col("a.id") == F.col("_aid"))
              .select("_parent", "_nn", "a", "b"))
