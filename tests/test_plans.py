@@ -16,7 +16,7 @@ from cardwatch.plans import reports as rep
 from cardwatch.plans import scoring as sc
 
 JOBS = [
-    fd.fraud_dataset_job, pay.payment_current_job, pay.card_day_totals_job, pay.card_velocity_job,
+    fd.fraud_dataset_job, fd.fraud_dataset_as_of_job, pay.payment_current_job, pay.card_day_totals_job, pay.card_velocity_job,
     pay.card_velocity_as_of_job, pay.card_gap_seconds_job, pay.global_time_order_job,
     pay.card_latest_features_job, rep.top_cards_by_volume_job, rep.daily_fraud_summary_job,
     rep.terminal_fraud_summary_job, rep.feed_repeat_report_job, rep.approx_distinct_cards_per_day_job,
@@ -47,3 +47,12 @@ def test_plan_is_distributed(spark, sf0001, job):
             # result, never a scan of rows
             below = "\n".join(lines[i + 1:i + 4])
             assert "FileScan" not in below, below
+
+
+def test_neighbour_search_plan_has_no_pair_explosion(spark):
+    from cardwatch.operators.smote import nearest_neighbours
+    rows = [(i, float(i % 7), float(i % 11), float(i)) for i in range(1, 60)]
+    df = spark.createDataFrame(rows, "id long, a double, b double, c double")
+    plan = _plan(nearest_neighbours(df, ["a", "b", "c"], 5))
+    for word in FORBIDDEN:
+        assert word not in plan, word
