@@ -30,6 +30,8 @@ def _norm_value(v):
         v = pd.Timestamp(v)
     if isinstance(v, float) and math.isnan(v):
         return None
+    if isinstance(v, float) and v == 0.0:
+        return 0.0
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
@@ -63,7 +65,13 @@ def rows_of(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
 
 
 def _key(row):
-    return tuple((0, "") if v is None else (1, str(v)) for v in row)
+    def one(v):
+        if v is None:
+            return (0, 0.0, "")
+        if isinstance(v, (int, float)) and not isinstance(v, bool):
+            return (1, float(v), "")
+        return (2, 0.0, str(v))
+    return tuple(one(v) for v in row)
 
 
 def _close(a, b) -> bool:
