@@ -61,3 +61,14 @@ def test_incremental_stop_resume_and_rerun(spark, sf0001, scratch):
     assert X.build_incrementally(spark, pay, term, table) == 61 - 35
     assert X.build_incrementally(spark, pay, term, table) == 0
     assert_same_rows(X.read_incremental(spark, table), sf0001, fd.FRAUD_DATASET_SQL)
+
+
+def test_plain_decimal_round_trips_random_doubles(spark):
+    import random
+    rnd = random.Random(17)
+    values = [rnd.uniform(-1, 1) * 10 ** rnd.randint(-12, 15) for _ in range(3000)]
+    values += [round(rnd.uniform(-1e5, 1e5), 2) for _ in range(1000)] + [0.0, -0.0, 1e-300, 123456789.0]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    for row in df.select("x", plain_decimal(df.x).alias("t")).collect():
+        assert "E" not in row.t and "e" not in row.t
+        assert float(row.t) == row.x, (row.x, row.t)
