@@ -61,6 +61,10 @@ def test_incremental_stop_resume_and_rerun(spark, sf0001, scratch):
     assert X.build_incrementally(spark, pay, term, table) == 61 - 35
     assert X.build_incrementally(spark, pay, term, table) == 0
     assert_same_rows(X.read_incremental(spark, table), sf0001, fd.FRAUD_DATASET_SQL)
+    import datetime as dt
+    again = [dt.date(2024, 4, 5), dt.date(2024, 5, 31)]
+    assert X.build_incrementally(spark, pay, term, table, redo_days=again) == 2
+    assert_same_rows(X.read_incremental(spark, table), sf0001, fd.FRAUD_DATASET_SQL)
 
 
 def test_plain_decimal_round_trips_random_doubles(spark):
