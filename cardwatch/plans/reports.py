@@ -200,18 +200,22 @@ FROM c GROUP BY day
 
 def feed_repeat_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC date the feed wrote rows: rows, exact re-deliveries, and
-    versions superseded by a newer one (a null ``update_at`` ranks lowest)."""
+    versions superseded by a newer one (a null ``update_at`` ranks lowest).
+
+    One shuffle of the narrow (id, update_at) projection by id serves both
+    windows - the newest version of the id, and the first copy of each
+    (id, update_at) - since partitioning by id also clusters each pair.
+    """
     raw = read_table(spark, data_dir, "payment").select("id", "update_at")
-    pairs = raw.groupBy("id", "update_at").agg(F.count(F.lit(1)).alias("_copies"))
-    newest = Window.partitionBy("id")
-    flagged = pairs.withColumn(
-        "_superseded",
-        F.coalesce(epoch_micros("update_at"), F.lit(-(2**63)))
-        < F.max(F.coalesce(epoch_micros("update_at"), F.lit(-(2**63)))).over(newest))
-    return (flagged.groupBy(utc_date("update_at").alias("day")).agg(
-        F.sum("_copies").alias("rows"),
-        (F.sum("_copies") - F.count(F.lit(1))).alias("repeats"),
-        F.count_if("_superseded").alias("superseded")))
+    version = F.coalesce(epoch_micros("update_at"), F.lit(-(2**63)))
+    per_id = Window.partitionBy("id")
+    per_pair = Window.partitionBy("id", "update_at").orderBy(F.lit(0))
+    flagged = (raw.withColumn("_newest", F.max(version).over(per_id))
+               .withColumn("_first_copy", F.row_number().over(per_pair) == 1))
+    return flagged.groupBy(utc_date("update_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        (F.count(F.lit(1)) - F.count_if("_first_copy")).alias("repeats"),
+        F.count_if(F.col("_first_copy") & (version < F.col("_newest"))).alias("superseded"))
 
 
 FEED_REPEAT_REPORT_SQL = """
