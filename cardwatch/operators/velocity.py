@@ -93,33 +93,32 @@ def _bucket_features(keyed: DataFrame, card: str, lookbacks: Sequence[tuple[str,
         F.max(_US).alias("_max_us"),
     ).withColumn(_DAY, floor_div(F.col(_BUCKET) * F.lit(bucket_micros), MICROS_PER_DAY))
 
-    days = buckets.groupBy(card, _DAY).agg(
-        F.sum("_n").alias("_n"), F.sum("_na").alias("_na"), F.sum("_cs").alias("_cs"))
+    # Day windows run directly on the card-bucket table: a RANGE frame on the
+    # day number takes every bucket of dates d-k .. d (later buckets of the
+    # same date included), so no separate card-day table or join is needed,
+    # and both windows below share one shuffle by card.
     wd = Window.partitionBy(card).orderBy(_DAY)
-    day_cols = [F.col(card), F.col(_DAY)]
+    window_cols = []
     feature_names: list[str] = []
     for label, k in lookbacks:
         if as_of:
             frame = wd.rangeBetween(-k, -1)
-            day_cols += [F.coalesce(F.sum(c).over(frame), F.lit(0)).alias(f"_p{c}_{label}")
-                         for c in ("_n", "_na", "_cs")]
+            window_cols += [F.coalesce(F.sum(c).over(frame), F.lit(0)).alias(f"_p{c}_{label}")
+                            for c in ("_n", "_na", "_cs")]
         else:
             frame = wd.rangeBetween(-k, 0)
             n = F.sum("_n").over(frame)
             na = F.sum("_na").over(frame)
             cs = F.sum("_cs").over(frame)
-            day_cols += [n.alias(f"tx_{label}"), mean_cents_half_away(cs, na).alias(f"avg_{label}")]
+            window_cols += [n.alias(f"tx_{label}"), mean_cents_half_away(cs, na).alias(f"avg_{label}")]
         feature_names += [f"tx_{label}", f"avg_{label}"]
-    day_features = days.select(*day_cols)
 
     wb = Window.partitionBy(card).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    bucket_cols = [F.col(card), F.col(_BUCKET), F.col(_DAY), F.max("_max_us").over(wb).alias("_prev_bucket_us")]
+    bucket_cols = [F.col(card), F.col(_BUCKET), F.max("_max_us").over(wb).alias("_prev_bucket_us"), *window_cols]
     if as_of:
         same_day = Window.partitionBy(card, _DAY).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
         bucket_cols += [F.coalesce(F.sum(c).over(same_day), F.lit(0)).alias(f"_sd{c}") for c in ("_n", "_na", "_cs")]
-    bucket_features = (buckets.select(*bucket_cols)
-                       .join(day_features, [card, _DAY], "inner")
-                       .drop(_DAY))
+    bucket_features = buckets.select(*bucket_cols)
     return bucket_features, feature_names
 
 
