@@ -116,8 +116,12 @@ def _bucket_features(keyed: DataFrame, card: str, lookbacks: Sequence[tuple[str,
     wb = Window.partitionBy(card).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     bucket_cols = [F.col(card), F.col(_BUCKET), F.max("_max_us").over(wb).alias("_prev_bucket_us"), *window_cols]
     if as_of:
-        same_day = Window.partitionBy(card, _DAY).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-        bucket_cols += [F.coalesce(F.sum(c).over(same_day), F.lit(0)).alias(f"_sd{c}") for c in ("_n", "_na", "_cs")]
+        # earlier buckets of the same date = every earlier bucket of the card
+        # minus every bucket of earlier dates; both frames share the shuffle
+        earlier_days = wd.rangeBetween(Window.unboundedPreceding, -1)
+        bucket_cols += [(F.coalesce(F.sum(c).over(wb), F.lit(0))
+                         - F.coalesce(F.sum(c).over(earlier_days), F.lit(0))).alias(f"_sd{c}")
+                        for c in ("_n", "_na", "_cs")]
     bucket_features = buckets.select(*bucket_cols)
     return bucket_features, feature_names
 
