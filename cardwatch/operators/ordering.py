@@ -90,17 +90,19 @@ def seeded_hash(seed: int, key: Column) -> Column:
 def with_seeded_split(df: DataFrame, key: str, seed: int,
                       fractions: tuple[float, float] = (0.7, 0.9),
                       names: tuple[str, str, str] = ("train", "validation", "test"),
-                      split_col: str = "split") -> DataFrame:
+                      split_col: str = "split", counts_from: DataFrame | None = None) -> DataFrame:
     """Assign exactly floor(f1*n), floor(f2*n)-floor(f1*n) and the rest of the rows.
 
     Rows are ordered by a seeded hash of ``key`` (ties by key), ranked with
     :func:`ranked_by_bucket` over the hash's top bits, and cut at the two
-    boundaries computed in double precision.
+    boundaries computed in double precision. ``counts_from`` may give the
+    same keys from a cheaper plan, for the per-bucket counts.
     """
     h = seeded_hash(seed, F.col(key))
-    bucket = F.shiftright(h, 64 - HASH_BUCKET_BITS)
+    bucket = F.shiftright(F.col("_cw_h"), 64 - HASH_BUCKET_BITS)
+    skeleton = None if counts_from is None else counts_from.select(key).withColumn("_cw_h", h)
     ranked = ranked_by_bucket(df.withColumn("_cw_h", h), bucket, [F.col("_cw_h"), F.col(key)], "_cw_pos",
-                              total_col="_cw_total")
+                              total_col="_cw_total", counts_from=skeleton)
     cut1 = F.floor(F.lit(fractions[0]) * F.col("_cw_total").cast("double"))
     cut2 = F.floor(F.lit(fractions[1]) * F.col("_cw_total").cast("double"))
     labelled = (ranked

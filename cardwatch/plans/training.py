@@ -25,7 +25,7 @@ from cardwatch.functions.numeric import distance_from_origin, safe_ratio
 from cardwatch.functions.time import utc_hour
 from cardwatch.operators import encoding as E
 from cardwatch.operators.current import current_payments
-from cardwatch.operators.ordering import with_seeded_split
+from cardwatch.operators.ordering import with_seeded_split, with_time_order
 from cardwatch.operators.smote import smote
 from cardwatch.plans.fraud_dataset import PERIOD_FIRST, PERIOD_LAST, build_fraud_dataset, period_rows
 from cardwatch.session import work_root
@@ -55,13 +55,14 @@ def one_hot_features(dataset: DataFrame) -> DataFrame:
         "amount", "tx_1d", "avg_1d", "tx_7d", "avg_7d", "tx_30d", "avg_30d", "time_btw_cc_tx")
 
 
-def one_hot_matrix(dataset: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
-    """:func:`one_hot_features` with the seeded 70/20/10 ``split``."""
-    return with_seeded_split(one_hot_features(dataset), "id", seed)
+def one_hot_matrix(dataset: DataFrame, seed: int = SPLIT_SEED, ids: DataFrame | None = None) -> DataFrame:
+    """:func:`one_hot_features` with the seeded 70/20/10 ``split``; ``ids``
+    (the dataset's ids from a cheaper plan) feeds the split's counts."""
+    return with_seeded_split(one_hot_features(dataset), "id", seed, counts_from=ids)
 
 
 def ordinal_matrix(dataset: DataFrame, terminal_codes: DataFrame, mcc_codes: DataFrame,
-                   seed: int = SPLIT_SEED) -> DataFrame:
+                   seed: int = SPLIT_SEED, ids: DataFrame | None = None) -> DataFrame:
     """id, fraud, the 12 ordinal features and split."""
     tc = terminal_codes.select(F.col("value").alias("terminal_name"), F.col("code").alias("terminal_code"))
     mc = mcc_codes.select(F.col("value").alias("mcc"), F.col("code").alias("mcc_code"))
@@ -70,7 +71,7 @@ def ordinal_matrix(dataset: DataFrame, terminal_codes: DataFrame, mcc_codes: Dat
                  "terminal_code", distance_from_origin(F.col("coord_x"), F.col("coord_y")).alias("distance"),
                  "mcc_code", "amount", "tx_1d", "avg_1d", "tx_7d", "avg_7d", "tx_30d", "avg_30d",
                  "time_btw_cc_tx"))
-    return with_seeded_split(m, "id", seed)
+    return with_seeded_split(m, "id", seed, counts_from=ids)
 
 
 def code_tables(dataset: DataFrame) -> DataFrame:
@@ -99,6 +100,13 @@ def materialise(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def period_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids of the period's dataset rows (their time order), from the row
+    skeleton alone: no card windows are computed."""
+    skeleton = period_payment_columns(spark, data_dir, "id", "payment_at")
+    return with_time_order(skeleton, seq_col="_seq").select(F.col("_seq").alias("id"))
+
+
 def stored_dataset(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     """The period's fraud dataset written once below ``root``: the split and
     the exports read it instead of recomputing the card windows."""
@@ -111,7 +119,8 @@ def training_matrix_one_hot_job(spark: SparkSession, data_dir: str) -> DataFrame
     Writes train/validation/test as headerless CSV and a per-split report.
     """
     root = work_root(spark, "training_matrix_one_hot")
-    matrix = materialise(one_hot_matrix(stored_dataset(spark, data_dir, root)), os.path.join(root, "matrix"))
+    matrix = materialise(one_hot_matrix(period_dataset(spark, data_dir), ids=period_ids(spark, data_dir)),
+                         os.path.join(root, "matrix"))
     write_split_csv(matrix, ONE_HOT_FEATURES, os.path.join(root, "csv"))
     split_report(matrix).write.mode("overwrite").parquet(os.path.join(root, "report"))
     return matrix

@@ -135,3 +135,12 @@ def test_neighbours_with_a_large_group_of_copies(spark):
     assert mine == _brute_neighbours(points, 5)
     # copies reach only the six smallest ids of their group
     assert {b for a, b in ((r[0], r[2]) for r in got) if a <= 40} <= set(range(1, 7))
+
+
+def test_one_hot_job_split_sizes(spark, odd):
+    matrix = T.training_matrix_one_hot_job(spark, odd)
+    sizes = {r.split: r["count"] for r in matrix.groupBy("split").count().collect()}
+    n = sum(sizes.values())
+    assert n == matrix.select("id").distinct().count()
+    assert sizes["train"] == math.floor(0.7 * n)
+    assert sizes["validation"] == math.floor(0.9 * n) - math.floor(0.7 * n)
