@@ -8,10 +8,12 @@ Two layouts, both label first and 12 features:
   velocity windows and the same-day gap.
 
 Rows are split exactly 70/20/10 into train, validation and test by a
-seeded hash of the row id (repeatable, independent of partitioning). The
-matrix is written once as a table below the checkpoint folder and every
-export (headerless CSV per split, features and labels apart, split report)
-is derived from that table, so the feature plan runs once and lineage is cut.
+seeded hash of the row id (repeatable, independent of partitioning); the
+split's per-bucket counts and the code tables come from a skeleton of the
+period's rows, so the card windows are computed once. The matrix is written
+once as a table below the checkpoint folder and every export (headerless CSV
+per split, features and labels apart, split report) is derived from that
+table, which also cuts the lineage.
 """
 
 from __future__ import annotations
@@ -107,12 +109,6 @@ def period_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_time_order(skeleton, seq_col="_seq").select(F.col("_seq").alias("id"))
 
 
-def stored_dataset(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
-    """The period's fraud dataset written once below ``root``: the split and
-    the exports read it instead of recomputing the card windows."""
-    return materialise(period_dataset(spark, data_dir), os.path.join(root, "dataset"))
-
-
 def training_matrix_one_hot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label-first 12-feature one-hot matrix of the period, split 70/20/10.
 
@@ -135,10 +131,11 @@ def complete_rows(matrix: DataFrame, features: list[str], label: str = "fraud")
 
 def ordinal_outputs(spark: SparkSession, data_dir: str, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(matrix, code table, SMOTE training set), each written below ``root``."""
-    dataset = stored_dataset(spark, data_dir, root)
-    codes = materialise(code_tables(dataset), os.path.join(root, "codes"))
+    codes = materialise(code_tables(period_payment_columns(spark, data_dir, "terminal_name", "mcc")),
+                        os.path.join(root, "codes"))
     matrix = materialise(
-        ordinal_matrix(dataset, codes.where("column_name = 'terminal_name'"), codes.where("column_name = 'mcc'")),
+        ordinal_matrix(period_dataset(spark, data_dir), codes.where("column_name = 'terminal_name'"),
+                       codes.where("column_name = 'mcc'"), ids=period_ids(spark, data_dir)),
         os.path.join(root, "matrix"))
     for s in SPLITS:
         part = matrix.where(F.col("split") == s)
@@ -182,9 +179,12 @@ def smote_oversample_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def smote_oversample_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """As smote_oversample with neighbours found along a few projections only."""
     root = work_root(spark, "smote_oversample_approx")
-    dataset = stored_dataset(spark, data_dir, root)
-    codes = code_tables(dataset)
-    matrix = ordinal_matrix(dataset, codes.where("column_name = 'terminal_name'"), codes.where("column_name = 'mcc'"))
+    codes = materialise(code_tables(period_payment_columns(spark, data_dir, "terminal_name", "mcc")),
+                        os.path.join(root, "codes"))
+    matrix = materialise(
+        ordinal_matrix(period_dataset(spark, data_dir), codes.where("column_name = 'terminal_name'"),
+                       codes.where("column_name = 'mcc'"), ids=period_ids(spark, data_dir)),
+        os.path.join(root, "matrix"))
     train = complete_rows(matrix.where(F.col("split") == "train"), ORDINAL_FEATURES)
     return materialise(smote(train, ORDINAL_FEATURES, seed=SMOTE_SEED, approximate=True),
                        os.path.join(root, "oversampled"))
