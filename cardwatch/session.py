@@ -9,6 +9,7 @@ session; only when it is unset (a laptop or a test) does
 
 from __future__ import annotations
 
+import contextlib
 import os
 import tempfile
 import uuid
@@ -82,6 +83,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+@contextlib.contextmanager
+def job_description(spark: SparkSession, text: str):
+    """Label the Spark jobs started inside the block (shown in event logs)."""
+    sc = spark.sparkContext
+    previous = sc.getLocalProperty("spark.job.description")
+    sc.setJobDescription(text)
+    try:
+        yield
+    finally:
+        sc.setJobDescription(previous)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on whatever file system it names."""
     jvm = spark.sparkContext._jvm
