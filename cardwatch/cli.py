@@ -16,6 +16,7 @@ import importlib
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the job and write its result."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("job", help="module:function below cardwatch, e.g. plans.fraud_dataset:fraud_dataset_job")
     parser.add_argument("data_dir", help="folder with the source tables")

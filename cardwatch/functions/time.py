@@ -64,14 +64,17 @@ def weekend_flag(ts: Column | str) -> Column:
 
 
 def night_day_label(flag: Column) -> Column:
+    """'night' for flag 1, 'day' for flag 0, null otherwise."""
     return F.when(flag == 1, F.lit("night")).when(flag == 0, F.lit("day"))
 
 
 def weekend_label(flag: Column) -> Column:
+    """'wkend' for flag 1, 'wkday' for flag 0, null otherwise."""
     return F.when(flag == 1, F.lit("wkend")).when(flag == 0, F.lit("wkday"))
 
 
 def utc_day_of_year(ts: Column | str) -> Column:
+    """Day of the year, 1-366, of the UTC date of ``ts``."""
     return F.dayofyear(utc_date(ts))
 
 

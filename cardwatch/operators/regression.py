@@ -30,10 +30,12 @@ def linear_regression_pipeline(features: Sequence[str], label: str, degree: int
 
 
 def fit_linear_regression(df: DataFrame, features: Sequence[str], label: str, degree: int = 1) -> PipelineModel:
+    """Fit :func:`linear_regression_pipeline` on ``df``."""
     return linear_regression_pipeline(features, label, degree).fit(df)
 
 
 def save_model(model: PipelineModel, path: str) -> None:
+    """Save the fitted pipeline (preprocessing and model together) at ``path``."""
     model.write().overwrite().save(path)
 
 

@@ -216,6 +216,7 @@ FROM b
 
 
 def complete_features(feats: DataFrame) -> DataFrame:
+    """Rows whose four segmentation features are all present."""
     cond = F.lit(True)
     for f in CUSTOMER_FEATURES:
         cond = cond & F.col(f).isNotNull()
@@ -224,16 +225,19 @@ def complete_features(feats: DataFrame) -> DataFrame:
 
 def fit_segments(feats: DataFrame, k: int = SEGMENTS, passes: int = SEGMENT_PASSES,
                  seed: int = SEGMENT_SEED) -> tuple[list[list[float]], list[int]]:
+    """Seeded k-means centres and last-pass sizes of the complete rows."""
     return fit_kmeans(complete_features(feats), CUSTOMER_FEATURES, "CLIENTNUM", k, passes, seed)
 
 
 def centres_table(spark: SparkSession, centres: list[list[float]], sizes: list[int]) -> DataFrame:
+    """The centres as a table: cluster number, four coordinates, size."""
     rows = [(i, *c, s) for i, (c, s) in enumerate(zip(centres, sizes))]
     return spark.createDataFrame(rows, "cluster int, Customer_Age double, Dependent_count double, "
                                        "Education_Level_Quality double, Income_Category_Quality double, size long")
 
 
 def load_centres(spark: SparkSession, path: str) -> list[list[float]]:
+    """Centres saved by :func:`centres_table`, in cluster order."""
     rows = spark.read.parquet(path).orderBy("cluster").collect()
     return [[r[f] for f in CUSTOMER_FEATURES] for r in rows]
 

@@ -153,6 +153,7 @@ FROM o
 
 
 def build_calendar_flags(cur: DataFrame) -> DataFrame:
+    """UTC date, hour, night/day and weekend/weekday flags, day of year."""
     night = night_flag("payment_at")
     wkend = weekend_flag("payment_at")
     return (cur.where(F.col("payment_at").isNotNull()).select(

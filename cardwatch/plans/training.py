@@ -41,6 +41,7 @@ SPLITS = ("train", "validation", "test")
 
 def period_dataset(spark: SparkSession, data_dir: str, first: str = PERIOD_FIRST,
                    last: str = PERIOD_LAST) -> DataFrame:
+    """The fraud dataset of ``first``..``last`` built from the tables in ``data_dir``."""
     return build_fraud_dataset(read_table(spark, data_dir, "payment"), read_table(spark, data_dir, "terminal"),
                                first, last)
 
@@ -123,6 +124,7 @@ def training_matrix_one_hot_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def complete_rows(matrix: DataFrame, features: list[str], label: str = "fraud") -> DataFrame:
+    """Rows with a label and every feature present."""
     cond = F.col(label).isNotNull()
     for f in features:
         cond = cond & F.col(f).isNotNull()

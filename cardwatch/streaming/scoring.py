@@ -37,6 +37,7 @@ QUARANTINE = T.StructType([
 
 def request_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet",
                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """Scoring requests as a stream over the Parquet files of ``source_dir``."""
     reader = spark.readStream.schema(SCORE_REQUEST).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
