@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import contextlib
 import os
+import re
 import tempfile
 import uuid
 
@@ -72,14 +73,19 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder: ``spark.checkpoint.dir`` when the cluster
-    sets it, else the context's checkpoint folder; only when neither is set
-    (a laptop or a test) is a private folder created and registered."""
-    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    sets it, else the context's checkpoint folder.
+
+    When neither is set, a local session (a laptop or a test) gets a private
+    folder. A cluster has no use for one, because executors could not see
+    it, so there the job fails.
+    """
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not root:
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cardwatch-"))
-        root = spark.sparkContext.getCheckpointDir()
-    if root.startswith("file:"):
-        root = root[len("file:"):]
+        if not re.match(r"local(\[|$)", sc.master):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="cardwatch-"))
+        root = sc.getCheckpointDir()
     return root
 
 
