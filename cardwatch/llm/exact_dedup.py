@@ -27,6 +27,8 @@ from cardwatch.llm.tables import corpus_table, free_name, staged
 
 # distinct digests in one filter: about a quarter of a megabyte
 FILTER_KEYS = 200_000
+# keys whose filters are sent to every task: at most about 25 megabytes
+SENT_KEYS = 20_000_000
 
 
 def normal_bytes(text: str | None) -> bytes:
@@ -45,23 +47,39 @@ def normal_form(texts: pd.Series) -> pd.Series:
     return pd.Series([normal_bytes(t) for t in texts], dtype=object)
 
 
-def _with_key(digests: DataFrame, ranges: int) -> DataFrame:
-    """Add the 64-bit key a filter stores and the number of the filter."""
-    key = F.xxhash64("digest")
-    return digests.withColumn("key", key).withColumn("range", F.pmod(key, F.lit(ranges)).cast("int"))
+def _with_key(rows: DataFrame, ranges: int, column: str = "digest") -> DataFrame:
+    """Add the 64-bit key that a filter stores for ``column`` and the number of the filter."""
+    key = F.xxhash64(column)
+    return rows.withColumn("key", key).withColumn("range", F.pmod(key, F.lit(ranges)).cast("int"))
 
 
-def snapshot_filters(digests: DataFrame, ranges: int) -> DataFrame:
-    """(range, seed, segment, slots): one filter for each range of distinct digests."""
+def key_filters(rows: DataFrame, ranges: int, column: str = "digest") -> DataFrame:
+    """(range, seed, segment, slots): one filter for each range of the keys of ``column``."""
     def build(group: pd.DataFrame) -> pd.DataFrame:
         f = FuseFilter.build(group["key"].to_numpy())
         return pd.DataFrame({"range": [group["range"].iloc[0]], "seed": [f.seed], "segment": [f.segment],
                              "slots": [f.slots]})
 
-    return (_with_key(digests, ranges).select("range", "key").groupBy("range")
+    return (_with_key(rows, ranges, column).select("range", "key").groupBy("range")
             .applyInPandas(build, "range int, seed long, segment int, slots binary"))
 
 
+def _may_be_in(filters: pd.DataFrame):
+    """A column function of (key, range) that looks keys up in filters brought to every task."""
+    of_range = {r.range: FuseFilter(r.seed, r.segment, r.slots) for r in filters.itertuples()}
+
+    @F.pandas_udf(T.BooleanType())
+    def test(keys: pd.Series, ranges: pd.Series) -> pd.Series:
+        out = np.zeros(len(keys), dtype=bool)
+        for number in ranges.unique():
+            if number in of_range:
+                at = (ranges == number).to_numpy()
+                out[at] = of_range[number].may_contain(keys.to_numpy(dtype=np.int64)[at])
+        return pd.Series(out)
+
+    return test
+
+
 def screened(digests: DataFrame, filters: DataFrame, ranges: int) -> DataFrame:
     """The rows of ``digests`` that the snapshot's filters may contain."""
     def test(batch: pd.DataFrame, kept: pd.DataFrame) -> pd.DataFrame:
@@ -98,7 +116,7 @@ def deduplicated(docs: DataFrame, is_new=None, id_col: str = "doc_id", text_col:
                   .withColumn("row", F.monotonically_increasing_id()), "digests")
     old, new = _groups(rows.where(~F.col("new"))), _groups(rows.where("new"))
     ranges = 1 + rows.where(~F.col("new")).count() // FILTER_KEYS
-    found = screened(new, snapshot_filters(old, ranges), ranges)
+    found = screened(new, key_filters(old, ranges), ranges)
     matches = staged(found.join(new, "digest").select("digest", F.col("newest").alias("new"), F.col("n").alias("n_new"))
                      .join(old.select("digest", F.col("newest").alias("old"), "n"), "digest"), "matches")
     merged = (matches.join(_equal_texts(matches, docs, id_col, text_col), "digest")
@@ -115,11 +133,18 @@ def deduplicated(docs: DataFrame, is_new=None, id_col: str = "doc_id", text_col:
 def _equal_texts(matches: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """The digests of matches whose two texts are equal byte by byte.
 
-    Only one text of either side of a match is moved. Rows that share an id
-    but not the text are told apart by their digest.
+    Only one text of either side of a match is moved: a filter of the wanted
+    ids, sent to every task while it is small enough, leaves the other texts
+    where they are. Rows that share an id but not the text are told apart by
+    their digest.
     """
     wanted = matches.select("digest", F.explode(F.array("old.doc_id", "new.doc_id")).alias("id")).distinct()
     texts = docs.select(F.col(id_col).alias("of"), F.col(text_col).alias("text"))
+    n = 2 * matches.count()
+    if n <= SENT_KEYS:
+        ranges = 1 + n // FILTER_KEYS
+        likely = _may_be_in(key_filters(wanted, ranges, "id").toPandas())
+        texts = _with_key(texts, ranges, "of").where(likely("key", "range")).select("of", "text")
     found = (texts.join(wanted, texts["of"].eqNullSafe(wanted["id"])).select("digest", normal_form("text").alias("bytes"))
              .where(F.unhex(F.sha2("bytes", 256)) == F.col("digest")))
     return (found.groupBy("digest").agg(F.min("bytes").alias("low"), F.max("bytes").alias("high"))
