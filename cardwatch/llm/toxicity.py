@@ -32,7 +32,7 @@ SLOT_BITS = 18
 # documents to learn from: at most about so many of each kind
 TOXIC_DOCS = 4_000
 UNLABELLED_DOCS = 12_000
-FEATURES = 6_000
+FEATURES = 2_000
 PREFIXES = (4, 5, 6, 7, 8)
 _BASE = np.uint64(0x100000001B3)
 _BACK = np.uint64(pow(0x100000001B3, -1, 1 << 64))
@@ -96,14 +96,14 @@ def _logistic(x: np.ndarray) -> np.ndarray:
 
 
 def fit_nonnegative(rows: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, prior: float, width: int,
-                    steps: int = 400, rate: float = 0.05, decay: float = 1e-4) -> tuple[np.ndarray, float]:
+                    steps: int = 400, rate: float = 0.05, decay: float = 6e-4) -> tuple[np.ndarray, float]:
     """Weights and bias of a linear classifier with logistic loss.
 
     ``rows`` are (columns, values) of each document, ``toxic`` marks the
     positives; the rest are unlabelled. Full-batch Adam steps.
     """
-    column = np.concatenate([c for c, _ in rows])
-    value = np.concatenate([v for _, v in rows])
+    column = np.concatenate([np.asarray(c, dtype=np.int64) for c, _ in rows])
+    value = np.concatenate([np.asarray(v, dtype=np.float64) for _, v in rows])
     row = np.repeat(np.arange(len(rows)), [len(c) for c, _ in rows])
     p, u = toxic, ~toxic
     share = np.where(p, prior / max(p.sum(), 1), 1 / max(u.sum(), 1))
