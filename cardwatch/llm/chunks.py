@@ -2,8 +2,9 @@
 
 Texts repeat their chunks (words with their punctuation) many times. A
 ``ChunkCache`` computes a value for the chunks it has not met yet, all
-together, and looks the others up. It is bounded: when it is full it starts
-anew, which costs time but never changes a result.
+together, and looks the others up. It is bounded: when it is full it forgets
+the chunks that the texts at hand do not have, which costs time but never
+changes a result.
 """
 
 from __future__ import annotations
@@ -16,16 +17,17 @@ MAX_CHUNKS = 400_000
 class ChunkCache:
     """Values of chunks, computed in bulk by ``compute(new_chunks) -> values``."""
 
-    def __init__(self, compute: Callable[[list[str]], Sequence], limit: int = MAX_CHUNKS):
+    def __init__(self, compute: Callable[[list[str]], Sequence], limit: int = MAX_CHUNKS, keep: bool = True):
         self.compute = compute
         self.limit = limit
+        self.keep = keep  # False: start anew when full
         self.values: dict[str, object] = {}
 
     def learn(self, texts: Sequence[Sequence[str]]) -> None:
         """Make sure that ``values`` has every chunk of ``texts``."""
-        if len(self.values) > self.limit:
-            self.values.clear()
         new = set().union(*texts) if texts else set()
+        if len(self.values) > self.limit:
+            self.values = {c: self.values[c] for c in new if c in self.values} if self.keep else {}
         new.difference_update(self.values.keys())
         if new:
             chunks = list(new)

@@ -222,7 +222,7 @@ def labelled(docs: DataFrame, model: LanguageModel, switch: float = SWITCH, id_c
             rows.append(model.word_scores(words))
             return range(first, first + len(words))
 
-        cache = ChunkCache(numbered)
+        cache = ChunkCache(numbered, keep=False)
         width = len(model.languages)
         for frame in frames:
             results: list[tuple[str, float, int]] = []

@@ -71,7 +71,7 @@ class PrefixEncoder:
                     rank = self.rank.get((a, b))
                     if rank is not None and rank < used_a and rank <= used_b:
                         known = False
-            if len(self.apart) > 1_000_000:
+            if len(self.apart) > 200_000:
                 self.apart.clear()
             self.apart[left, right] = known
         return known
@@ -175,7 +175,7 @@ class WordEncoder:
         pairs = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in bpe["merges"]]
         self.prefixes = PrefixEncoder(pairs, bpe.get("end_of_word_suffix") or "")
         self.symbols = _byte_symbols()
-        self.chunks = ChunkCache(self._encode_chunks, limit=800_000)
+        self.chunks = ChunkCache(self._encode_chunks, limit=400_000)
 
     def _parts(self, chunk: str) -> list[tuple[str, bool]]:
         """The chunk cut at special tokens: (piece, whether it is one)."""
