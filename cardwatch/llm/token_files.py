@@ -39,6 +39,7 @@ BLOCK = 1024
 FITS = 0.92
 END_ID = 2
 FILE_IDS = 4_000_000
+MAX_READERS = 20_000
 _HEAD = struct.Struct("<IBH")
 
 
@@ -141,16 +142,20 @@ class ByteLevelEncoder:
         opens = np.zeros(self.model.get_vocab_size() + 1, dtype=bool)
         opens[[i for t, i in self.model.get_vocab().items() if t.startswith("Ġ")]] = True
         self.opens = opens
-        self.later = ChunkCache(self._encode_chunks)
+        self.later = ChunkCache(self._encode_chunks, limit=600_000)
+
+    def _ids(self, text: str) -> np.ndarray:
+        # the fast variant leaves out offsets, which nothing here needs
+        return np.array(self.model.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
 
     def _direct(self, text: str) -> bytes:
-        return np.array(self.model.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        return self._ids(text).tobytes()
 
     def _encode_chunks(self, chunks: list[str]) -> list[bytes | None]:
         """Ids of each chunk with a space before it, all encoded as one text and
         cut before the spaces; None for chunks that are empty or start with white space."""
         plain = [c for c in chunks if c and not c[0].isspace()]
-        ids = np.array(self.model.encode(" " + " ".join(plain), add_special_tokens=False).ids, dtype="<u4")
+        ids = self._ids(" " + " ".join(plain))
         cuts = np.append(np.flatnonzero(self.opens[ids]), len(ids)) * 4
         data = ids.tobytes()
         found = dict(zip(plain, [data[a:b] for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist())], strict=True)) if plain else {}
@@ -249,7 +254,8 @@ def read_token_files(catalogue: DataFrame, folder: str) -> DataFrame:
                 yield pd.DataFrame({"doc_id": pd.array(doc_ids, dtype="Int64"), "start": start + ends - lengths,
                                     "n_tokens": lengths.astype(np.int64), "ids_crc32": crcs})
 
-    return (catalogue.select("file", "doc_ids", "start").repartition("file")
+    files = catalogue.select("file", "doc_ids", "start")
+    return (files.repartition(max(1, min(files.count() // 4, MAX_READERS)), "file")
             .mapInPandas(digest, "doc_id long, start long, n_tokens long, ids_crc32 long"))
 
 
