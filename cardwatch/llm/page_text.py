@@ -161,7 +161,7 @@ def _read_pages(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         pages = [page_lines(h) for h in frame["html"]]
         yield pd.DataFrame({
-            "page_id": frame["page_id"].array, "url": frame["url"].array,
+            "key": frame["key"].array, "page_id": frame["page_id"].array, "url": frame["url"].array,
             "lines": [[t for t, _ in p] for p in pages], "zones": [[z for _, z in p] for p in pages],
             "hashes": [np.array([xxhash.xxh64_intdigest(t.encode("utf-8", "surrogatepass")) for t, _ in p], dtype="<u8").view("<i8") for p in pages]})
 
@@ -195,14 +195,18 @@ def extracted(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     Repeated rows give repeated rows, other columns are ignored, and an empty
     table gives an empty result.
     """
+    # the key also tells apart rows that share an id
     read = (pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"))
-            .mapInPandas(_read_pages, "page_id long, url string, lines array<string>, zones array<int>, hashes array<long>"))
+            .withColumn("key", F.xxhash64("page_id", "url", "html"))
+            .mapInPandas(_read_pages, "key long, page_id long, url string, lines array<string>, zones array<int>, hashes array<long>"))
     url = F.coalesce("url", F.lit(""))
+    # only hashes of lines are ordered and compared; the lines move once, to meet their page's neighbours
+    narrow = staged(read.select("key", F.lower(F.regexp_extract(url, r"^(?:[^:/?#]+:)?//([^/?#]*)", 1)).alias("host"),
+                                F.regexp_replace(url, r"^(?:[^:/?#]+:)?//[^/?#]*", "").alias("path"), "hashes")
+                    .dropDuplicates(["key"]), "page-hashes")
     # one order over all hosts, so that a large host is spread over many tasks
-    order = ["host", "path", "page_id"]
-    placed = staged(read.withColumn("host", F.lower(F.regexp_extract(url, r"^(?:[^:/?#]+:)?//([^/?#]*)", 1)))
-                    .withColumn("path", F.regexp_replace(url, r"^(?:[^:/?#]+:)?//[^/?#]*", ""))
-                    .repartitionByRange(*order).withColumn("part", F.spark_partition_id()), "page-lines")
+    order = ["host", "path", "key"]
+    placed = staged(narrow.repartitionByRange(*order).withColumn("part", F.spark_partition_id()), "page-order")
     side = F.struct("host", "path", "hashes")
     within = Window.partitionBy("part").orderBy(*order)
     # the pages next to a part's first and last page lie in the parts around it
@@ -210,8 +214,8 @@ def extracted(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     ends = (placed.groupBy("part").agg(F.min_by(side, F.struct(*order)).alias("first"), F.max_by(side, F.struct(*order)).alias("last"))
             .select("part", F.lag("last").over(parts).alias("earlier"), F.lead("first").over(parts).alias("later")))
     near = (placed.withColumn("before", F.lag(side).over(within)).withColumn("after", F.lead(side).over(within)).join(ends, "part")
-            .withColumn("before", F.coalesce("before", "earlier")).withColumn("after", F.coalesce("after", "later")))
-    return near.drop("earlier", "later", "part").mapInPandas(_write_texts, "page_id long, url string, text string, n_chars long")
+            .select("key", "host", "path", F.coalesce("before", "earlier").alias("before"), F.coalesce("after", "later").alias("after")))
+    return read.join(near, "key").mapInPandas(_write_texts, "page_id long, url string, text string, n_chars long")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
