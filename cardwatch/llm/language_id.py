@@ -222,11 +222,11 @@ def labelled(docs: DataFrame, model: LanguageModel, switch: float = SWITCH, id_c
             rows.append(model.word_scores(words))
             return range(first, first + len(words))
 
-        cache = ChunkCache(numbered, keep=False)
+        cache = ChunkCache(numbered, limit=150_000, keep=False)
         width = len(model.languages)
         for frame in frames:
             results: list[tuple[str, float, int]] = []
-            for part in in_parts([t or "" for t in frame["text"]], 16_000_000):
+            for part in in_parts([t or "" for t in frame["text"]], 6_000_000):
                 words = [t.split() for t in part]
                 cache.learn(words)
                 rows[:] = [np.concatenate(rows)] if rows else []
