@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from cardwatch.operators.ordering import ranked_by_bucket
 
-MAX_CATEGORIES = 10_000
+SPLITTERS = 255
+SPLITTER_SAMPLE = 5_000
 
 
 def fit_standard_scaler(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float | None, float | None]]:
@@ -38,16 +39,14 @@ def standard_scaled(col: str, stats: tuple[float | None, float | None]) -> Colum
     return (x - F.lit(mean)) / F.lit(std)
 
 
-def fit_categories(df: DataFrame, col: str, max_categories: int = MAX_CATEGORIES) -> list[str]:
+def fit_categories(df: DataFrame, col: str) -> list[str]:
     """Distinct non-null values of ``col`` in code-point order.
 
-    The list is brought to the driver, so its size is checked first.
+    For encodings with one output column per value; otherwise use
+    :func:`ordinal_code_table`, which keeps the values in a table.
     """
     values = df.where(F.col(col).isNotNull()).select(F.col(col).cast("string").alias("v")).distinct()
-    head = values.limit(max_categories + 1).collect()
-    if len(head) > max_categories:
-        raise ValueError(f"{col} has more than {max_categories} categories; use an ordinal code table")
-    return sorted(r["v"] for r in head)
+    return sorted(r["v"] for r in values.collect())
 
 
 def one_hot_columns(col: str, categories: Sequence[str], prefix: str | None = None) -> list[Column]:
@@ -56,18 +55,24 @@ def one_hot_columns(col: str, categories: Sequence[str], prefix: str | None = No
     return [F.coalesce((F.col(col) == F.lit(v)).cast("int"), F.lit(0)).alias(f"{p}_{v}") for v in categories]
 
 
-def category_index(col: str, categories: Sequence[str]) -> Column:
-    """0-based position of the value in ``categories``; null if null or unseen."""
-    if not categories:
-        return F.lit(None).cast("int")
-    mapping = F.create_map(*[x for i, v in enumerate(categories) for x in (F.lit(v), F.lit(i))])
-    return F.try_element_at(mapping, F.col(col)).cast("int")
-
-
 def ordinal_code_table(df: DataFrame, col: str) -> DataFrame:
     """(value, code): 0-based rank of each distinct non-null value in code-point
-    order, as a double. Ranked without a single-task window: distinct values
-    are bucketed by their first characters, which preserves the order."""
-    values = df.where(F.col(col).isNotNull()).select(F.col(col).alias("value")).distinct()
-    ranked = ranked_by_bucket(values, F.substring("value", 1, 4), [F.col("value")], "_rank")
+    order, as a double.
+
+    Ranked without a single-task window: the distinct values are bucketed
+    between quantiles of a bounded sample of them, so values that share a long
+    beginning are spread as well.
+    """
+    values = df.where(F.col(col).isNotNull()).select(F.col(col).cast("string").alias("value")).distinct()
+    sample = sorted(r["value"] for r in values.orderBy(F.xxhash64("value"), "value").limit(SPLITTER_SAMPLE).collect())
+    bounds = sample[::max(1, -(-len(sample) // SPLITTERS))]
+
+    def bucket(low: int, high: int) -> Column:
+        """The number of bounds not above the value, if it lies in low..high."""
+        if low == high:
+            return F.lit(low)
+        middle = (low + high) // 2
+        return F.when(F.col("value") < F.lit(bounds[middle]), bucket(low, middle)).otherwise(bucket(middle + 1, high))
+
+    ranked = ranked_by_bucket(values, bucket(0, len(bounds)), [F.col("value")], "_rank")
     return ranked.select("value", (F.col("_rank") - 1).cast("double").alias("code"))

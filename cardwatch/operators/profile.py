@@ -18,7 +18,9 @@ HLL_LG_K = 14
 def _sketchable(c: str, dtype: T.DataType) -> Column:
     """A value the HLL sketch accepts that is equal exactly when the column is."""
     col = F.col(c)
-    if isinstance(dtype, (T.StringType, T.LongType, T.IntegerType, T.BinaryType)):
+    if isinstance(dtype, T.StringType):
+        return F.concat(F.lit("="), col)  # sketches skip empty text
+    if isinstance(dtype, (T.LongType, T.IntegerType, T.BinaryType)):
         return col
     if isinstance(dtype, (T.ShortType, T.ByteType)):
         return col.cast("int")

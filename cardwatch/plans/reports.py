@@ -244,7 +244,7 @@ def approx_distinct_cards_per_day_job(spark: SparkSession, data_dir: str) -> Dat
     cur = _current(spark, data_dir).where(F.col("payment_at").isNotNull())
     return cur.groupBy(utc_date("payment_at").alias("day")).agg(
         F.count(F.lit(1)).alias("payments"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("card_number", HLL_LG_K)).alias("cards"))
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), "card_number"), HLL_LG_K)).alias("cards"))
 
 
 def approx_amount_quantiles_job(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:

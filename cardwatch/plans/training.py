@@ -204,20 +204,19 @@ def one_hot_encode_fitted_job(spark: SparkSession, data_dir: str) -> DataFrame:
     current payments; unseen categories are rejected to a quarantine."""
     root = work_root(spark, "one_hot_encode_fitted")
     dataset = period_payment_columns(spark, data_dir, "card_model", "card_type")
-    models = E.fit_categories(dataset, "card_model")
-    types = E.fit_categories(dataset, "card_type")
-    spark.createDataFrame([("card_model", v, i) for i, v in enumerate(models)]
-                          + [("card_type", v, i) for i, v in enumerate(types)],
-                          "column_name string, value string, position int") \
-        .write.mode("overwrite").parquet(os.path.join(root, "categories"))
-    cur = current_payments(read_table(spark, data_dir, "payment"))
-    mi = E.category_index("card_model", models)
-    ti = E.category_index("card_type", types)
-    rejected = ((F.col("card_model").isNotNull() & mi.isNull()) | (F.col("card_type").isNotNull() & ti.isNull()))
-    encoded = cur.select(
-        "id", mi.alias("card_model_index"), F.lit(len(models)).alias("card_model_width"),
-        ti.alias("card_type_index"), F.lit(len(types)).alias("card_type_width"), rejected.alias("rejected"),
-        "card_model", "card_type")
+    folder = os.path.join(root, "categories")
+    tables = [E.ordinal_code_table(dataset, c).select(F.lit(c).alias("column_name"), "value", F.col("code").cast("int").alias("position"))
+              for c in ("card_model", "card_type")]
+    tables[0].unionByName(tables[1]).write.mode("overwrite").parquet(folder)
+    categories = spark.read.parquet(folder)
+    encoded = current_payments(read_table(spark, data_dir, "payment")).select("id", "card_model", "card_type")
+    for c in ("card_model", "card_type"):
+        known = categories.where(F.col("column_name") == c)
+        encoded = (encoded.join(known.select(F.col("value").alias(c), F.col("position").alias(f"{c}_index")), c, "left")
+                   .withColumn(f"{c}_width", F.lit(known.count()).cast("int")))
+    unseen = [F.col(c).isNotNull() & F.col(f"{c}_index").isNull() for c in ("card_model", "card_type")]
+    encoded = encoded.select("id", "card_model_index", "card_model_width", "card_type_index", "card_type_width",
+                             (unseen[0] | unseen[1]).alias("rejected"), "card_model", "card_type")
     path = os.path.join(root, "encoded")
     encoded.write.mode("overwrite").parquet(path)
     stored = spark.read.parquet(path)

@@ -108,6 +108,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on whatever file system it names."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
+def mark_done(spark: SparkSession, path: str) -> None:
+    """Create the empty file ``path``."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(p, True).close()
+
+
 def work_root(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, below the checkpoint folder."""
     path = os.path.join(checkpoint_root(spark), "cardwatch", f"{name}-{uuid.uuid4().hex[:12]}")

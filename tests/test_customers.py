@@ -26,13 +26,13 @@ def test_matches_reference(spark, odd, job, sql):
 
 def test_scaler_on_small_table(spark):
     from cardwatch.operators.encoding import fit_standard_scaler, standard_scaled
-    ages = [25, 32, 47, 51, 28, 38, 45, 61]
+    ages = [20, 30, 40, 70]
     df = spark.createDataFrame([(a,) for a in ages], "age int")
     stats = fit_standard_scaler(df, ["age"])
-    assert math.isclose(stats["age"][0], 40.875)
-    assert math.isclose(stats["age"][1], 11.548133, rel_tol=1e-6)
+    assert math.isclose(stats["age"][0], 40.0)
+    assert math.isclose(stats["age"][1], 18.708287, rel_tol=1e-6)
     first = df.select(standard_scaled("age", stats["age"]).alias("s")).first()["s"]
-    assert math.isclose(first, -1.3747, abs_tol=1e-4)
+    assert math.isclose(first, -1.0690, abs_tol=1e-4)
 
 
 def test_kmeans_laws(spark, sf001):
