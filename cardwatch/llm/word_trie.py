@@ -175,7 +175,12 @@ class WordEncoder:
         pairs = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in bpe["merges"]]
         self.prefixes = PrefixEncoder(pairs, bpe.get("end_of_word_suffix") or "")
         self.symbols = _byte_symbols()
-        self.chunks = ChunkCache(self._encode_chunks, limit=400_000)
+        self.chunks = ChunkCache(self._encode_chunks, limit=250_000)
+
+    def forget(self) -> None:
+        """Free what was remembered about texts."""
+        self.chunks.values = {}
+        self.prefixes.apart.clear()
 
     def _parts(self, chunk: str) -> list[tuple[str, bool]]:
         """The chunk cut at special tokens: (piece, whether it is one)."""
@@ -247,6 +252,7 @@ def encoded(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str =
             done = pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
             done.insert(0, "doc_id", frame["doc_id"].array)
             yield done
+        encoder.forget()  # the worker may go on to other work
 
     return (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
             .mapInPandas(encode, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"))
