@@ -199,10 +199,10 @@ def score_column(model: ToxicityModel):
     """A column function: text to its score."""
     @F.pandas_udf("double")
     def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        cache = ChunkCache(model.word_weights, limit=1_000_000)
+        cache = ChunkCache(model.word_weights, limit=150_000)
         for texts in batches:
             margins: list[float] = []
-            for part in in_parts([t or "" for t in texts]):
+            for part in in_parts([t or "" for t in texts], 1_000_000):
                 words = [t.split() for t in part]
                 cache.learn(words)
                 at = cache.values.__getitem__

@@ -15,7 +15,6 @@ import json
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 from hashlib import sha256
 from itertools import accumulate
 
@@ -29,6 +28,9 @@ from cardwatch.llm.chunks import ChunkCache, in_parts
 from cardwatch.llm.tables import corpus_table
 
 _SPACE = re.compile(r"\s")
+# these bound the memory of a task
+CHUNKS = 120_000
+PART_CHARACTERS = 1_000_000
 
 
 class PrefixEncoder:
@@ -165,7 +167,9 @@ class WordEncoder:
         if (bpe.get("continuing_subword_prefix") or bpe.get("byte_fallback") or bpe.get("dropout") or spec.get("decoder")
                 or (split["behavior"], split["invert"], byte_level["use_regex"]) != ("Removed", True, False)):
             raise ValueError("only plain word-level BPE files without a decoder are supported")
-        self.normalizer = Tokenizer.from_str(model).normalizer
+        # only the normalizer is needed, so the library is not given the vocabulary
+        bare = spec | {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": [], "post_processor": None}
+        self.normalizer = Tokenizer.from_str(json.dumps(bare)).normalizer
         self.words = regex.compile(split["pattern"]["Regex"]).findall
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         names = {i: t for t, i in (bpe["vocab"] | self.special).items()}
@@ -175,12 +179,7 @@ class WordEncoder:
         pairs = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in bpe["merges"]]
         self.prefixes = PrefixEncoder(pairs, bpe.get("end_of_word_suffix") or "")
         self.symbols = _byte_symbols()
-        self.chunks = ChunkCache(self._encode_chunks, limit=250_000)
-
-    def forget(self) -> None:
-        """Free what was remembered about texts."""
-        self.chunks.values = {}
-        self.prefixes.apart.clear()
+        self.chunks = ChunkCache(self._encode_chunks, limit=CHUNKS)
 
     def _parts(self, chunk: str) -> list[tuple[str, bool]]:
         """The chunk cut at special tokens: (piece, whether it is one)."""
@@ -230,11 +229,6 @@ class WordEncoder:
         return out
 
 
-@lru_cache(maxsize=2)
-def _encoder(model: str) -> WordEncoder:
-    return WordEncoder(model)
-
-
 def encoded(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, n_tokens, ids_sha256, decoded_sha256) for every row of ``docs``.
 
@@ -244,15 +238,17 @@ def encoded(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str =
     ignored, and an empty table gives an empty result.
     """
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = _encoder(model)
+        encoder = WordEncoder(model)
         for frame in frames:
             texts = [t or "" for t in frame["text"]]
             rows = [(n, sha256(ids.encode()).hexdigest(), sha256(text.encode("utf-8")).hexdigest())
-                    for part in in_parts(texts) for n, ids, text in encoder.encode(part)]
+                    for part in in_parts(texts, PART_CHARACTERS) for n, ids, text in encoder.encode(part)]
             done = pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
             done.insert(0, "doc_id", frame["doc_id"].array)
             yield done
-        encoder.forget()  # the worker may go on to other work
+        # the cache refers back to the encoder; without it both are freed at once,
+        # and the worker may go on to other work
+        del encoder.chunks
 
     return (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
             .mapInPandas(encode, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"))
