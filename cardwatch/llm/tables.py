@@ -11,14 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from cardwatch.session import work_root
 
 
+# Rows reach Python workers in batches. Texts may be very long, so a batch ends
+# at this size and not only at a number of rows.
+BATCH_BYTES = 8 << 20
+
 _shared: set[str] = set()
 
 
 def share_package(spark: SparkSession) -> None:
-    """Let Python workers import this package wherever they run.
+    """Let Python workers import this package wherever they run, in batches of bounded size.
 
-    Does nothing if the package was itself shipped to the session as an archive.
+    Ships nothing if the package was itself shipped to the session as an archive.
     """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     package = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     app = spark.sparkContext.applicationId
     if app not in _shared and os.path.isdir(package):
