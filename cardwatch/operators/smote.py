@@ -6,22 +6,19 @@ the raw features, distance ties broken by the smaller id) and ``u`` in
 [0, 1). Parents, neighbour choice and ``u`` come from seeded hashes of the
 synthetic row's number, so the output is repeatable on any partitioning.
 
-Exact neighbours without comparing all pairs: every minority row is
-projected on a seeded random unit direction. Projection never lengthens a
-distance, so
-
-1. the k rows adjacent in projection order on each side give an upper
-   bound ``r`` on each row's k-th neighbour distance, and
-2. every true neighbour lies within ``r`` of the row along the projection.
-
-Step 2 is an equi-join on projection bins (bin width = the median ``r``),
-filtered to the band. Identical feature vectors are collapsed first to
-their k+1 smallest ids (a top-k window that limits before its shuffle):
-ties are broken by the smaller id, so no other member of a group of copies
-can be a neighbour. The compared pairs therefore grow with the number of
-distinct vectors near each row, never with the square of a group of
-copies. The approximate variant stops after step 1 over several
-directions.
+Exact neighbours without comparing all pairs: the most widely spread features
+are cut at their quantiles, which divides the minority rows into cells. Then
+
+1. the k nearest among the rows of its own cell and those beside it along a
+   random direction give an upper bound ``r`` on each row's k-th neighbour
+   distance, and
+2. every true neighbour lies in a cell that is within ``r`` of the row.
+
+Both steps are equi-joins on the cell. Identical feature vectors are collapsed
+first to their k+1 smallest ids (a top-k window that limits before its
+shuffle): ties are broken by the smaller id, so no other member of a group of
+copies can be a neighbour. The approximate variant compares only rows that
+lie beside each other along several directions.
 """
 
 from __future__ import annotations
@@ -36,6 +33,11 @@ from pyspark.sql import functions as F
 from cardwatch.operators.ordering import HASH_BUCKET_BITS, ranked_by_bucket
 
 
+# the neighbour search cuts so many features, into cells of about so many rows
+CELL_FEATURES = 4
+CELL_ROWS = 32
+
+
 class TooFewMinorityRows(ValueError):
     """SMOTE needs more minority rows than neighbours."""
 
@@ -87,6 +89,63 @@ def _top_k(pairs: DataFrame, features: Sequence[str], k: int) -> DataFrame:
     return (d.withColumn("_nn", F.row_number().over(w) - 1).where(F.col("_nn") < k))
 
 
+def cell_cuts(pts: DataFrame, features: Sequence[str]) -> dict[str, list[float]]:
+    """Values that cut the most widely spread features into bins of equal row counts.
+
+    Together the bins make about one cell for every ``CELL_ROWS`` rows.
+    """
+    ends = pts.agg(F.count(F.lit(1)).alias("n"), *[F.percentile_approx(f, [0.1, 0.9], 1000).alias(f) for f in features]).first()
+    widest = sorted((f for f in features if ends["n"]), key=lambda f: ends[f][0] - ends[f][1])[:CELL_FEATURES]
+    if not widest:
+        return {}
+    bins = max(1, round((ends["n"] / CELL_ROWS) ** (1 / len(widest))))
+    at = [i / bins for i in range(1, bins)]
+    if not at:
+        return {f: [] for f in widest}
+    cuts = pts.agg(*[F.percentile_approx(f, at, 10_000).alias(f) for f in widest]).first()
+    return {f: sorted(set(cuts[f])) for f in widest}
+
+
+def _with_cells(rows: DataFrame, cuts: dict[str, list[float]], reach: Column) -> DataFrame:
+    """Every row once for each cell at most ``reach`` away, its bins in columns ``_bin0``, ``_bin1`` and so on.
+
+    Feature by feature, what is left of the reach shrinks by the distance to the bin taken.
+    """
+    out = rows.withColumn("_left", reach * reach * F.lit(1 + 1e-9))
+    for i, (f, values) in enumerate(cuts.items()):
+        edges = F.array(*[F.lit(v) for v in values]).cast("array<double>")
+
+        def bin_of(x: Column) -> Column:
+            return F.size(F.filter(edges, lambda edge: edge <= x))
+
+        x, taken, own = F.col(f), F.col(f"_bin{i}"), bin_of(F.col(f))
+        gap = (F.when(taken > own, F.get(edges, taken - 1) - x)
+               .when(taken < own, x - F.get(edges, taken)).otherwise(F.lit(0.0)))
+        far = F.sqrt(F.col("_left"))
+        out = (out.withColumn(f"_bin{i}", F.explode(F.sequence(bin_of(x - far), bin_of(x + far))))
+               .withColumn("_left", F.greatest(F.col("_left") - gap * gap, F.lit(0.0))))
+    return out.drop("_left")
+
+
+def pairs_in_reach(pts: DataFrame, features: Sequence[str], k: int, seed: int) -> DataFrame:
+    """Pairs (a, b) of different rows that hold every row's k nearest neighbours."""
+    copies = Window.partitionBy(*features).orderBy("id")
+    members = pts.withColumn("_m", F.row_number().over(copies)).where(F.col("_m") <= k + 1).drop("_m")
+    cuts = cell_cuts(members, features)
+    bins, row = [f"_bin{i}" for i in range(len(cuts))], F.struct(*pts.columns)
+    b = _with_cells(members, cuts, F.lit(0.0)).select(row.alias("b"), *bins)
+
+    def met(rows: DataFrame, reach: Column) -> DataFrame:
+        a = _with_cells(rows, cuts, reach).select(row.alias("a"), *bins)
+        return a.join(b, bins).where(F.col("a.id") != F.col("b.id")).select("a", "b")
+
+    # rows next to each other along a line give a bound where a cell has too few rows
+    beside = _rank_window_candidates(pts, _project(features, unit_direction(features, seed)), k)
+    near = _top_k(met(pts, F.lit(0.0)).unionByName(beside).dropDuplicates(["a", "b"]), features, k)
+    bound = near.groupBy(F.col("a.id").alias("id")).agg(F.sqrt(F.max("_d2")).alias("_r"))
+    return met(pts.join(bound, "id"), F.col("_r"))
+
+
 def nearest_neighbours(minority: DataFrame, features: Sequence[str], k: int = 5,
                        approximate: bool = False, projections: int = 3, seed: int = 1234) -> DataFrame:
     """For each minority row (column ``id`` unique), its k nearest other minority rows.
@@ -102,24 +161,7 @@ def nearest_neighbours(minority: DataFrame, features: Sequence[str], k: int = 5,
             cands = more if cands is None else cands.unionByName(more)
         return _top_k(cands.dropDuplicates(["a", "b"]), features, k)
 
-    proj = _project(features, unit_direction(features, seed))
-    bound = (_top_k(_rank_window_candidates(pts, proj, k), features, k)
-             .groupBy(F.col("a.id").alias("id")).agg(F.sqrt(F.max("_d2")).alias("_r")))
-    width_row = bound.agg(F.percentile_approx("_r", 0.5, 1000).alias("w"), F.max("_r").alias("m")).first()
-    width = float(width_row["w"] or 0.0) or float(width_row["m"] or 0.0) or 1.0
-    with_r = pts.join(bound, "id", "inner").withColumn("_p", proj)
-    a = with_r.select(
-        F.struct(*[F.col(c) for c in pts.columns]).alias("a"), F.col("_p"), F.col("_r"),
-        F.explode(F.sequence(F.floor((F.col("_p") - F.col("_r")) / F.lit(width)),
-                             F.floor((F.col("_p") + F.col("_r")) / F.lit(width)))).alias("_bin"))
-    copies = Window.partitionBy(*features).orderBy("id")
-    members = pts.withColumn("_m", F.row_number().over(copies)).where(F.col("_m") <= k + 1).drop("_m")
-    b = members.select(F.struct(*[F.col(c) for c in pts.columns]).alias("b"), proj.alias("_pb"),
-                       F.floor(proj / F.lit(width)).alias("_bin"))
-    band = (a.join(b, "_bin", "inner")
-            .where((F.col("a.id") != F.col("b.id")) & (F.abs(F.col("_p") - F.col("_pb")) <= F.col("_r")))
-            .select("a", "b"))
-    return _top_k(band, features, k)
+    return _top_k(pairs_in_reach(pts, features, k, seed), features, k)
 
 
 def smote(train: DataFrame, features: Sequence[str], label: str = "fraud", k: int = 5, seed: int = 1234,

@@ -144,3 +144,15 @@ def test_one_hot_job_split_sizes(spark, odd):
     assert n == matrix.select("id").distinct().count()
     assert sizes["train"] == math.floor(0.7 * n)
     assert sizes["validation"] == math.floor(0.9 * n) - math.floor(0.7 * n)
+
+
+def test_approximate_neighbours_are_mostly_the_true_ones(spark):
+    import random
+    rnd = random.Random(9)
+    # made-up points close to a line in space, so that order along a direction says much
+    points = {i: (t := rnd.random() * 1000, 2 * t + rnd.random(), rnd.random()) for i in range(1, 301)}
+    df = spark.createDataFrame([(i, *p) for i, p in points.items()], "id long, f1 double, f2 double, f3 double")
+    got = nearest_neighbours(df, ["f1", "f2", "f3"], 5, approximate=True).select("a.id", "b.id").collect()
+    true = _brute_neighbours(points, 5)
+    assert len(got) == 5 * len(points)
+    assert sum(b in true[a] for a, b in got) >= 0.9 * len(got)
