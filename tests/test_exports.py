@@ -6,6 +6,7 @@ import os
 
 import pytest
 from oracle import assert_same_rows
+from pyspark.sql import functions as F
 
 from cardwatch.functions.text import money_text, plain_decimal
 from cardwatch.functions.time import render_utc_timestamp
@@ -67,6 +68,20 @@ def test_incremental_stop_resume_and_rerun(spark, sf0001, scratch):
     assert_same_rows(X.read_incremental(spark, table), sf0001, fd.FRAUD_DATASET_SQL)
 
 
+def test_incremental_redo_with_another_row_count(spark, sf0001, scratch):
+    import datetime as dt
+    pay, term = read_table(spark, sf0001, "payment"), read_table(spark, sf0001, "terminal")
+    day, table, span = dt.date(2024, 4, 5), os.path.join(scratch, "redone"), ("2024-04-01", "2024-04-12")
+    on_day = F.coalesce(F.to_date("payment_at") == F.lit(day), F.lit(False))
+    fewer = pay.where(~(on_day & (F.col("id") % 2 == 0)))
+    none = pay.where(~on_day)
+    X.build_incrementally(spark, fewer, term, table, *span)
+    for now in (pay, none):
+        X.build_incrementally(spark, now, term, table, *span, redo_days=X.days_to_redo(spark, table, day))
+        got, want = X.read_incremental(spark, table), fd.build_fraud_dataset(now, term, *span)
+        assert sorted(map(repr, got.collect())) == sorted(map(repr, want.select(*got.columns).collect()))
+
+
 def test_plain_decimal_round_trips_random_doubles(spark):
     import random
     rnd = random.Random(17)
