@@ -15,9 +15,9 @@ import json
 import os
 import re
 from collections.abc import Iterator
-from hashlib import sha256
 from itertools import accumulate
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -174,7 +174,6 @@ class WordEncoder:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         names = {i: t for t, i in (bpe["vocab"] | self.special).items()}
         self.names = [names.get(i, "") for i in range(max(names) + 1)]
-        self.numbers = [str(i) for i in range(len(self.names))]
         self.codes = {t: i.to_bytes(4, "little") for t, i in bpe["vocab"].items()}
         pairs = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in bpe["merges"]]
         self.prefixes = PrefixEncoder(pairs, bpe.get("end_of_word_suffix") or "")
@@ -217,49 +216,54 @@ class WordEncoder:
             found[chunk] = b"".join([self.special[p].to_bytes(4, "little") if s else found[p] for p, s in parts])
         return [found[c] for c in chunks]
 
-    def encode(self, texts: list[str]) -> list[tuple[int, str, str]]:
-        """(number of ids, ids joined by spaces, decoded text) of each text."""
+    def encode(self, texts: list[str]) -> list[tuple[np.ndarray, str]]:
+        """(ids, decoded text) of each text."""
         split = [t.replace("\n", " ").split(" ") for t in texts]
         self.chunks.learn(split)
-        at, number, name = self.chunks.values.__getitem__, self.numbers.__getitem__, self.names.__getitem__
+        at, name = self.chunks.values.__getitem__, self.names.__getitem__
         out = []
         for chunks in split:
-            ids = memoryview(b"".join(map(at, chunks))).cast("I").tolist()
-            out.append((len(ids), " ".join(map(number, ids)), " ".join(map(name, ids))))
+            ids = np.frombuffer(b"".join(map(at, chunks)), dtype="<i4")
+            out.append((ids, " ".join(map(name, ids.tolist()))))
         return out
 
 
 def encoded(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, n_tokens, ids_sha256, decoded_sha256) for every row of ``docs``.
+    """(doc_id, n_tokens, ids, decoded) for every row of ``docs``.
 
-    ``model`` is the text of the tokenizers file. Ids are hashed as decimal
-    numbers joined by one space, the decoded text as UTF-8. Null and blank
-    texts have no ids. Repeated rows give repeated rows, other columns are
-    ignored, and an empty table gives an empty result.
+    ``model`` is the text of the tokenizers file, ``ids`` are the text's token
+    ids in order and ``decoded`` is the text read back from them. Null and
+    blank texts have no ids. Repeated rows give repeated rows, other columns
+    are ignored, and an empty table gives an empty result.
     """
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = WordEncoder(model)
         for frame in frames:
-            texts = [t or "" for t in frame["text"]]
-            rows = [(n, sha256(ids.encode()).hexdigest(), sha256(text.encode("utf-8")).hexdigest())
-                    for part in in_parts(texts, PART_CHARACTERS) for n, ids, text in encoder.encode(part)]
-            done = pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
-            done.insert(0, "doc_id", frame["doc_id"].array)
-            yield done
+            start = 0
+            # each part is handed on by itself, as ids and decoded texts are larger than the texts
+            for part in in_parts([t or "" for t in frame["text"]], PART_CHARACTERS):
+                done = pd.DataFrame(encoder.encode(part), columns=["ids", "decoded"])
+                done.insert(0, "doc_id", frame["doc_id"].array[start:start + len(part)])
+                done.insert(1, "n_tokens", done["ids"].map(len).astype("int64"))
+                yield done
+                start += len(part)
         # the cache refers back to the encoder; without it both are freed at once,
         # and the worker may go on to other work
         del encoder.chunks
 
     return (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-            .mapInPandas(encode, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"))
+            .mapInPandas(encode, "doc_id long, n_tokens long, ids array<int>, decoded string"))
 
 
 def encoded_documents(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
-    """Encode and decode ``documents``.
+    """Token counts of ``documents``, and digests of their ids and decoded texts.
 
+    Ids are hashed as decimal numbers joined by one space, texts as UTF-8.
     ``tokenizer`` defaults to ``word_bpe_49k.json`` in the folder TOKENIZER_DIR.
     """
-    return encoded(corpus_table(spark, data_dir, "documents"), word_model(tokenizer))
+    return encoded(corpus_table(spark, data_dir, "documents"), word_model(tokenizer)).select(
+        "doc_id", "n_tokens", F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def word_model(tokenizer: str | None = None) -> str:

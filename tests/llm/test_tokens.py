@@ -11,8 +11,9 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from cardwatch.llm.token_files import decode_ids, encode_ids, read_token_files, write_token_files
-from cardwatch.llm.word_trie import encoded
+from cardwatch.llm.word_trie import encoded, encoded_documents
 
 # made-up texts with white space, scripts and special tokens in awkward places
 ODD = ["", "  ", "a  b", "a   b", "a\n \nb", "a \n b", "x \ny\n", "It's  a <|endoftext|> b<|startoftext|>c", "Ünï ΣΑΣ ς",
@@ -39,12 +40,31 @@ def test_words_equal_the_library(texts, tokenizers_dir, no_docs, odd_docs):
     library = Tokenizer.from_str(model)
     got = encoded(df, model).collect()
     assert len(got) == len(text)
+    for r in got:
+        ids = library.encode(text[r.doc_id] or "", add_special_tokens=False).ids
+        back = library.decode(ids, skip_special_tokens=False)
+        assert (r.n_tokens, r.ids, r.decoded) == (len(ids), ids, back)
+    assert encoded(no_docs, model).count() == 0 and encoded(odd_docs, model).count() == odd_docs.count()
+
+
+def test_digests_of_ids_and_texts(spark, texts, tokenizers_dir, scratch):
+    df, text = texts
+    df.write.parquet(os.path.join(scratch, "documents.parquet"))
+    library = Tokenizer.from_str(_model(tokenizers_dir, "word_bpe_49k.json"))
+    got = encoded_documents(spark, scratch).collect()
+    assert len(got) == len(text)
     for r in got:
         ids = library.encode(text[r.doc_id] or "", add_special_tokens=False).ids
         back = library.decode(ids, skip_special_tokens=False)
         assert (r.n_tokens, r.ids_sha256, r.decoded_sha256) == (
             len(ids), sha256(" ".join(map(str, ids)).encode()).hexdigest(), sha256(back.encode()).hexdigest())
-    assert encoded(no_docs, model).count() == 0 and encoded(odd_docs, model).count() == odd_docs.count()
+
+
+def test_pipeline_ends_in_token_ids(spark, texts, tokenizers_dir):
+    df, text = texts
+    library = Tokenizer.from_str(_model(tokenizers_dir, "word_bpe_49k.json"))
+    got = {r.doc_id: r.ids for r in corpus_pipeline.encode_tokens(spark, df, "").collect()}
+    assert got == {i: library.encode(t or "", add_special_tokens=False).ids for i, t in text.items()}
 
 
 def test_files_equal_the_library(texts, tokenizers_dir, scratch, no_docs, odd_docs):
