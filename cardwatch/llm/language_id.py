@@ -43,6 +43,7 @@ _STARTS = np.array(list(SCRIPT_STARTS))
 SCRIPTS = sorted(set(SCRIPT_STARTS.values()))
 _SCRIPT_AT = np.array([SCRIPTS.index(s) for s in SCRIPT_STARTS.values()])
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
+_WORD = re.compile(r"\S+")
 
 
 def letters_of(chunk: str) -> str:
@@ -190,6 +191,11 @@ def spans(scores: list[np.ndarray], switch: float = SWITCH) -> list[np.ndarray]:
     return out
 
 
+def _runs(labels: np.ndarray) -> list[int]:
+    """The first word of each run of one language, and the number of words."""
+    return [0, *(np.flatnonzero(np.diff(labels)) + 1).tolist(), len(labels)]
+
+
 def language_spans(text: str, model: LanguageModel, switch: float = SWITCH) -> list[tuple[str, str]]:
     """The text's words in runs of one language: (language, words joined by spaces)."""
     words = text.split()
@@ -197,15 +203,45 @@ def language_spans(text: str, model: LanguageModel, switch: float = SWITCH) -> l
     if not words or not model.languages:
         return [(UNKNOWN, " ".join(words))] if words else []
     labels = spans([rows[:, :-1]], switch)[0]
-    cuts = [0, *(np.flatnonzero(np.diff(labels)) + 1).tolist(), len(words)]
+    cuts = _runs(labels)
     return [(model.languages[labels[a]], " ".join(words[a:b])) for a, b in zip(cuts[:-1], cuts[1:])]
 
 
+def _located(text: str, cuts: list[int]) -> list[tuple[int, int]]:
+    """Where each run of words starts and ends in ``text``, in characters."""
+    if len(cuts) == 2:
+        return [(len(text) - len(text.lstrip()), len(text.rstrip()))]
+    words = [m.span() for m in _WORD.finditer(text)]
+    return [(words[a][0], words[b - 1][1]) for a, b in zip(cuts[:-1], cuts[1:])]
+
+
+def _with_main_language(found: DataFrame) -> DataFrame:
+    """Add the language with the most letters in ``spans``, its share, and the number of languages."""
+    def letters(spans: Column) -> Column:
+        return F.aggregate(spans, F.lit(0).cast("long"), lambda n, s: n + s["letters"])
+
+    def sums(lang: Column) -> Column:
+        return F.struct((-letters(F.filter("known", lambda s: s["lang"] == lang))).alias("less"), lang.alias("lang"))
+
+    return (found.withColumn("known", F.filter("spans", lambda s: s["letters"] > 0))
+            .withColumn("sums", F.transform(F.array_distinct("known.lang"), sums))
+            .withColumn("most", F.array_min("sums"))
+            .select("doc_id", F.coalesce("most.lang", F.lit(UNKNOWN)).alias("lang_pred"),
+                    F.coalesce(-F.col("most.less") / letters(F.col("known")), F.lit(0.0)).alias("score"),
+                    F.size("sums").alias("langs"), "spans"))
+
+
 def labelled(docs: DataFrame, model: LanguageModel, switch: float = SWITCH, id_col: str = "doc_id",
              text_col: str = "text") -> DataFrame:
-    """(doc_id, lang_pred, score, langs) for every row of ``docs``.
+    """(doc_id, lang_pred, score, langs, spans) for every row of ``docs``.
+
+    ``spans`` are the text's runs of words in one language, in order: (lang,
+    start, end, letters), where ``start`` and ``end`` count characters from 0
+    and ``end`` is the first one after the span. Words without letters belong
+    to a span beside them. A text without letters, or any text if no language
+    was learned, is one span of ``und`` with 0 letters; blank texts have none.
 
-    ``score`` is the share of letters in spans of the predicted language and
+    The other columns follow from the spans: ``score`` is the share of letters in spans of the predicted language and
     ``langs`` the number of languages with spans. Texts that are null or have
     no letters are ``und`` with score 0; equal shares go to the language that
     is first in order. Repeated rows give repeated rows, other columns are
@@ -225,7 +261,7 @@ def labelled(docs: DataFrame, model: LanguageModel, switch: float = SWITCH, id_c
         cache = ChunkCache(numbered, limit=150_000, keep=False)
         width = len(model.languages)
         for frame in frames:
-            results: list[tuple[str, float, int]] = []
+            results: list[list[dict[str, object]]] = []
             for part in in_parts([t or "" for t in frame["text"]], 6_000_000):
                 words = [t.split() for t in part]
                 cache.learn(words)
@@ -233,19 +269,19 @@ def labelled(docs: DataFrame, model: LanguageModel, switch: float = SWITCH, id_c
                 at = cache.values.__getitem__
                 scores = [rows[0][np.fromiter(map(at, w), dtype=np.int64, count=len(w))] if w else np.zeros((0, width + 1), np.float32)
                           for w in words]
-                for row, langs in zip(scores, spans([s[:, :-1] for s in scores], switch) if width else scores):
-                    letters = np.bincount(langs, weights=row[:, -1], minlength=width) if width and len(row) else np.zeros(1)
-                    if not width or letters.sum() == 0:
-                        results.append((UNKNOWN, 0.0, 0))
-                        continue
-                    best = int(letters.argmax())
-                    results.append((model.languages[best], float(letters[best] / letters.sum()), int((letters > 0).sum())))
-            done = pd.DataFrame(results, columns=["lang_pred", "score", "langs"])
-            done.insert(0, "doc_id", frame["doc_id"].array)
-            yield done
-
-    return (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-            .mapInPandas(predict, "doc_id long, lang_pred string, score double, langs int"))
+                labels = spans([s[:, :-1] for s in scores], switch) if width else scores
+                for text, row, langs in zip(part, scores, labels):
+                    letters = row[:, -1].astype(np.int64)
+                    known = bool(width and letters.any())
+                    cuts = _runs(langs) if known else [0, len(row)]
+                    results.append([{"lang": model.languages[langs[a]] if known else UNKNOWN, "start": start, "end": end,
+                                     "letters": int(letters[a:b].sum()) if known else 0}
+                                    for a, b, (start, end) in zip(cuts[:-1], cuts[1:], _located(text, cuts))] if len(row) else [])
+            yield pd.DataFrame({"doc_id": frame["doc_id"].array, "spans": results})
+
+    return _with_main_language(
+        docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+        .mapInPandas(predict, "doc_id long, spans array<struct<lang: string, start: int, end: int, letters: long>>"))
 
 
 def fold(id_col: str, folds: int) -> Column:

@@ -50,6 +50,14 @@ def test_language_spans(spark, odd_docs, no_docs):
     text = " ".join([words["de"]] * 3 + [words["en"]] * 3 + [words["el"]] * 3)
     assert [la for la, _ in language_id.language_spans(text, model)] == ["de", "en", "el"]
     assert " ".join(t for _, t in language_id.language_spans(text, model)) == text
+    # made-up text with uneven white space and words without letters
+    mixed = f"  12 {words['de']} " + f"{words['en']}\n\n " * 3 + f"{words['el']} 34 " * 2
+    row = language_id.labelled(spark.createDataFrame([(1, mixed)], "doc_id long, text string"), model).first()
+    assert [(s.lang, mixed[s.start:s.end].split()) for s in row.spans] == [
+        (la, t.split()) for la, t in language_id.language_spans(mixed, model)]
+    assert [s.lang for s in row.spans] == ["de", "en", "el"]
+    assert [s.letters for s in row.spans] == [sum(map(str.isalpha, mixed[s.start:s.end])) for s in row.spans]
+    assert (row.lang_pred, row.langs) == ("en", 3) and row.score == row.spans[1].letters / sum(s.letters for s in row.spans)
     for m in (model, language_id.learned(no_docs)):
         got = {r.doc_id: r.lang_pred for r in language_id.labelled(odd_docs, m).collect()}
         assert {got[i] for i in (200, 201, 202, 206)} == {"und"}
