@@ -157,14 +157,14 @@ def spans(scores: list[np.ndarray], switch: float = SWITCH) -> list[np.ndarray]:
     lengths = np.array([len(scores[i]) for i in order])
     steps = int(lengths[0]) if len(lengths) else 0
     if not steps:
-        return [np.zeros(0, dtype=np.int8) for _ in scores]
+        return [np.zeros(0, dtype=np.int16) for _ in scores]
     starts = np.concatenate([[0], np.cumsum(lengths)[:-1]])
     flat = np.concatenate([scores[i] for i in order])
     alive = np.searchsorted(-lengths, -np.arange(1, steps + 1), side="right")
-    came = np.empty(flat.shape, dtype=np.int8)  # the language before each word, for each language of the word
+    came = np.empty(flat.shape, dtype=np.int16)  # the language before each word, for each language of the word
     total = flat[starts[:alive[0]]].copy()
-    own = np.arange(flat.shape[1], dtype=np.int8)
-    ends = np.zeros(len(scores), dtype=np.int8)
+    own = np.arange(flat.shape[1], dtype=np.int16)
+    ends = np.zeros(len(scores), dtype=np.int16)
     for t in range(1, steps + 1):
         now = alive[t] if t < steps else 0
         if now < len(total):
@@ -178,7 +178,7 @@ def spans(scores: list[np.ndarray], switch: float = SWITCH) -> list[np.ndarray]:
         at = starts[:now] + t
         came[at] = np.where(stay, own, best[:, None])
         total = np.maximum(total, change[:, None]) + flat[at]
-    labels = np.empty(len(flat), dtype=np.int8)
+    labels = np.empty(len(flat), dtype=np.int16)
     label = ends.copy()
     for t in range(steps - 1, -1, -1):
         at = starts[:alive[t]] + t

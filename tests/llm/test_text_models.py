@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,6 +65,12 @@ def test_language_spans(spark, odd_docs, no_docs):
         assert language_id.labelled(no_docs, m).count() == 0
 
 
+def test_more_than_128_languages():
+    scores = np.zeros((6, 200), dtype=np.float32)
+    scores[:3, 140], scores[3:, 199] = 50, 50
+    assert language_id.spans([scores])[0].tolist() == [140] * 3 + [199] * 3
+
+
 ARTICLE = """<html><head><title>T</title><style>p{}</style></head><body><header>Site</header><nav><a href=/>Home</a></nav>
 <article><h1>Title &amp; more</h1><p>First <b>bo</b>ld&nbsp;text<br>next<p>Second &lt;one&gt;<div class="share-buttons">Share</div>
 <aside>Side</aside><script>var a = "</p>";</script><form><input>Send</form><section id="comments"><p>Great!</p></section></article>
@@ -93,8 +100,6 @@ def test_pages(spark):
 
 def test_lines_and_alignment():
     assert page_lines("<p>a<p>b</b></i></p>c<unknown>d") == [("a", 1), ("b", 1), ("c", 1), ("d", 1)]
-    import numpy as np
-
     rng = np.random.default_rng(4)
     for _ in range(200):
         a, b = rng.integers(0, 5, rng.integers(0, 12)), rng.integers(0, 5, rng.integers(0, 12))
