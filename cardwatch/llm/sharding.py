@@ -81,23 +81,37 @@ def sharded(docs: DataFrame, shards: int = SHARDS, id_col: str = "doc_id", text_
     ranges = MIN_RANGES + whole["n"] // RANGE_ROWS
     ranged = rows.withColumn("range", _range_of(splitters(rows, ranges, whole["bytes"]))("place"))
 
-    # subdivide overfull ranges by a second hash: rows of one text can then lie in several parts
+    # subdivide overfull ranges by a hash of the text, which leaves equal texts together; only
+    # a text that is itself too much for a part gets parts of its own, filled by a hash of the id
     full = whole["bytes"] / ranges * 3
-    parts = (ranged.groupBy("range").agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("n"))
-             .select("range", F.ceil(F.greatest(F.col("bytes") / full, F.col("n") / (4 * RANGE_ROWS))).cast("int").alias("parts")))
-    ranged = ranged.join(parts, "range").withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts").cast("int"))
-
-    line = Window.orderBy("range", "part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (ranged.groupBy("range", "part").agg(F.sum("size").alias("bytes"))
-               .select("range", "part", F.coalesce(F.sum("bytes").over(line), F.lit(0)).alias("offset")))
-    place = ["range", "part"]
+    needed = F.greatest(F.col("bytes") / full, F.col("n") / (4 * RANGE_ROWS))
+    sums = [F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("n")]
+    measured = staged(ranged.groupBy("range").agg(*sums), "shard-ranges")
+    large = staged(ranged.join(measured.where(needed > 1).select("range"), "range").groupBy("range", "place").agg(*sums).where(needed > 1)
+                   .withColumn("text", F.row_number().over(Window.partitionBy("range").orderBy("place"))), "large-texts")
+    rest = (measured.unionByName(large.select("range", (-F.col("bytes")).alias("bytes"), (-F.col("n")).alias("n")))
+            .groupBy("range").agg(F.sum("bytes").alias("bytes"), F.sum("n").alias("n"))
+            .select("range", F.greatest(F.ceil(needed), F.lit(1)).cast("int").alias("parts")))
+    ranged = (ranged.join(rest, "range")
+              .join(F.broadcast(large.select("range", "place", "text", F.ceil(needed).cast("int").alias("own_parts"))), ["range", "place"], "left")
+              .withColumn("part", F.when(F.col("text").isNull(), F.pmod(F.xxhash64(F.lit(2), "place"), "parts"))
+                          .otherwise(F.pmod(F.xxhash64("doc_id"), "own_parts")).cast("int"))
+              .withColumn("text", F.coalesce("text", F.lit(0))))
+
+    place = ["range", "text", "part"]
+    line = Window.orderBy(*place).rowsBetween(Window.unboundedPreceding, -1)
+    of_text = Window.partitionBy("range", "text")
+    offsets = (ranged.groupBy(*place).agg(F.sum("size").alias("bytes"))
+               .select(*place, "bytes", F.coalesce(F.sum("bytes").over(line), F.lit(0)).alias("offset"))
+               .select(*place, "offset", F.min("offset").over(of_text).alias("text_start"), F.sum("bytes").over(of_text).alias("text_bytes")))
     order = Window.partitionBy(*place).orderBy("place", "doc_id", "text_crc32")
     group = Window.partitionBy(*place, "place")
     share = F.lit(max(whole["bytes"], 1) / shards)
     until = F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     laid = (ranged.join(offsets, place)
             .withColumn("start", F.col("offset") + until - F.col("size"))
-            .withColumn("group_start", F.min("start").over(group)).withColumn("group_bytes", F.sum("size").over(group)))
+            .withColumn("group_start", F.when(F.col("text") > 0, F.col("text_start")).otherwise(F.min("start").over(group)))
+            .withColumn("group_bytes", F.when(F.col("text") > 0, F.col("text_bytes")).otherwise(F.sum("size").over(group))))
     middle = F.when(F.col("group_bytes") <= share * WHOLE_GROUP, F.col("group_start") + F.col("group_bytes") / 2) \
         .otherwise(F.col("start") + F.col("size") / 2)
     cut = staged(laid.select(*place, "doc_id", "size", "text_crc32", "place",

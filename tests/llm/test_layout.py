@@ -85,6 +85,19 @@ def test_copies_fill_many_shards(spark):
     assert len(sizes) == 10 and max(sizes) < 1.05 * min(sizes)
 
 
+def test_small_groups_stay_whole_beside_a_large_one(spark):
+    """Texts with five copies each share a shard, also where one text fills a third of the table."""
+    docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 0, F.lit("text 00000")).otherwise(
+        F.format_string("text %05d", F.col("id") % 4001 + 1)).alias("text"))
+    got = sharded(docs, 40).join(docs, "doc_id")
+    assert got.count() == 30_000
+    shards = {r.text: r.n for r in got.groupBy("text").agg(F.countDistinct("shard").alias("n")).collect()}
+    assert shards.pop("text 00000") >= 13
+    assert set(shards.values()) == {1}
+    sizes = [r["bytes"] for r in got.groupBy("shard").agg(F.sum("size").alias("bytes")).collect()]
+    assert len(sizes) == 40 and max(sizes) < 1.05 * min(sizes)
+
+
 def _vectors(spark, n=400, width=8):
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(5, width)) * 2
