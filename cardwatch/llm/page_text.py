@@ -39,13 +39,40 @@ ASIDE_WORDS = set("ad ads adv advert adverts advertisement advertising banner br
                   "notices notification overlay pager pagination popup promo promotion recommended related respond replies "
                   "reply search share sharing sidebar signup skip social sponsor sponsored subscribe subscription toolbar "
                   "widget widgets".split())
-# the same outside an article; inside one, a header holds its title
+# whole class names and ids, in lower case with hyphens, of such blocks within an article, where single words of a name
+# may be those of a heading: "related-work" is text
+ASIDE_NAMES = set("ad-banner ad-box ad-container ad-label ad-slot ad-unit ad-wrapper adsbygoogle comment-form comment-list "
+                  "comment-respond comment-section comments-area comments-section cookie-banner cookie-consent cookie-notice "
+                  "disqus-thread nav-links newsletter-form newsletter-signup page-links post-navigation promo-box "
+                  "recommended-articles recommended-posts related-articles related-content related-links related-posts "
+                  "related-stories share-bar share-buttons share-links share-tools sharedaddy sidebar-widget skip-link "
+                  "social-buttons social-icons social-links social-media social-share sponsored-content subscribe-box "
+                  "subscribe-form widget-area".split())
+ASIDE_IDS = ASIDE_NAMES | {"comments", "respond", "sidebar"}
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+# elements whose start ends an open paragraph
+ENDS_PARAGRAPH = HEADINGS | set("address article aside blockquote center details dialog dir div dl dd dt fieldset figcaption figure "
+                                "footer form header hgroup hr li main menu nav ol p pre search section summary table ul".split())
+# a paragraph around one of these stays open
+PARAGRAPH_SCOPE = set("button caption html object table td template th".split())
+# further words outside an article; inside one, a header holds its title
 OUTER_WORDS = {"header", "masthead"}
 ARTICLE, OPEN, LINKS = 2, 1, 0
 COPY_SHARE = 0.8
 _WORDS = regex.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+def _names_aside(tag: str, classes: str, ident: str, article: bool) -> bool:
+    """Whether the class names or the id of an element mark it as a block around an article."""
+    if tag in ("html", "body"):
+        return False
+    if not article and tag not in HEADINGS:
+        return any(w.lower() in ASIDE_WORDS or w.lower() in OUTER_WORDS for w in _WORDS.findall(f"{classes} {ident}"))
+    names = {"-".join(_WORDS.findall(c)).lower() for c in classes.split()}
+    # the id of a heading is made from its text
+    return bool(names & (ASIDE_WORDS | ASIDE_NAMES)) or tag not in HEADINGS and "-".join(_WORDS.findall(ident)).lower() in ASIDE_IDS
+
+
 class _Lines(HTMLParser):
     """Collects (text, zone) lines; the zone is ARTICLE, OPEN, or LINKS for lines outside an article that are all links."""
 
@@ -67,20 +94,28 @@ class _Lines(HTMLParser):
             self.lines.append((text, ARTICLE if article else OPEN if self.plain else LINKS))
         self.parts, self.plain = [], False
 
+    def _end_paragraph(self) -> None:
+        for open_tag, _, _ in reversed(self.open):
+            if open_tag == "p":
+                self.handle_endtag("p")
+            if open_tag == "p" or open_tag in PARAGRAPH_SCOPE:
+                break
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self.parts.append(" ")
         elif tag not in INLINE:
             self.end_line()
+        if tag in ENDS_PARAGRAPH:
+            self._end_paragraph()
         if tag in VOID:
             return
         aside, article = self._zone()
         given = {k: v or "" for k, v in attrs}
         roles = set(given.get("role", "").lower().split())
-        names = {w.lower() for w in _WORDS.findall(f"{given.get('class', '')} {given.get('id', '')}")} if tag not in ("html", "body") else set()
         aside = (aside or tag in ASIDE or "hidden" in given or given.get("aria-hidden") == "true" or bool(roles & ASIDE_ROLES)
-                 or "display:none" in given.get("style", "").replace(" ", "") or bool(names & ASIDE_WORDS)
-                 or not article and (tag == "header" or bool(names & OUTER_WORDS)))
+                 or "display:none" in given.get("style", "").replace(" ", "") or _names_aside(tag, given.get("class", ""), given.get("id", ""), article)
+                 or not article and tag == "header")
         article = article or tag in ("article", "main") or bool(roles & {"main", "article"}) or given.get("itemprop") == "articleBody"
         self.links += tag == "a"
         self.open.append((tag, aside, article))

@@ -98,6 +98,14 @@ def test_pages(spark):
     assert extracted(df.where("page_id < 0")).count() == 0
 
 
+def test_headings_named_like_menus_are_text():
+    page = """<article><h2 id="related-work">Related work</h2><section id="search-methods"><p>Search</section>
+    <section id="social-effects"><h3 id="comments">Comments</h3>Effects</section><p class="notice">Notice<p>After it
+    <p class="ad-slot">Advert<ul><li>Item</ul><div class="relatedPosts">More</div></article>"""
+    assert [t for t, _ in page_lines(page)] == ["Related work", "Search", "Comments", "Effects", "After it", "Item"]
+    assert page_lines('<h2 id="related-work">Outside</h2><div id="related-work">Links</div>') == [("Outside", 1)]
+
+
 def test_lines_and_alignment():
     assert page_lines("<p>a<p>b</b></i></p>c<unknown>d") == [("a", 1), ("b", 1), ("c", 1), ("d", 1)]
     rng = np.random.default_rng(4)
