@@ -62,6 +62,12 @@ def _with_distances(pivots: np.ndarray):
     return add
 
 
+def _distinct(rows: pd.DataFrame) -> pd.DataFrame:
+    """The rows that differ in id or vector, in an order that depends only on these."""
+    data = [np.asarray(v, dtype=np.int64).tobytes() for v in rows["vector"]]
+    return rows.assign(data=data).sort_values(["vec_id", "data"]).drop_duplicates(["vec_id", "data"]).drop(columns="data")
+
+
 def best_in_block(queries: pd.DataFrame, candidates: pd.DataFrame, best: int) -> tuple[pd.DataFrame, int]:
     """The ``best`` candidates of each query and the number of scores computed."""
     none = pd.DataFrame({c: pd.Series(dtype="int64") for c in ("query_id", "vec_id", "score")})
@@ -102,7 +108,8 @@ def top_matches(vectors: DataFrame, is_query: Column, best: int = BEST, id_col:
     Queries are the rows for which ``is_query`` holds; candidates are all
     rows with another id. Ties go to the smaller id. Vectors that are null,
     empty, or hold a null or non-finite component, and rows with a null id,
-    take no part; rows that repeat an id count once. All vectors must have one length. Other columns are
+    take no part; rows that repeat an id and its vector count once. An id with several vectors is a candidate
+    with each of them, and asks with one, always the same. All vectors must have one length. Other columns are
     ignored; without queries or candidates the result is empty.
     """
     whole = staged(vectors.where(F.col(id_col).isNotNull() & usable(F.col(vector_col)))
@@ -124,7 +131,7 @@ def top_matches(vectors: DataFrame, is_query: Column, best: int = BEST, id_col:
     queries = table.where("asks").withColumn("turn", turn).withColumn("block", every(blocks)).drop("asks")
 
     def search(asked: pd.DataFrame, searched: pd.DataFrame) -> pd.DataFrame:
-        return best_in_block(asked.drop_duplicates("vec_id"), searched.drop_duplicates("vec_id"), best)[0]
+        return best_in_block(_distinct(asked).drop_duplicates("vec_id"), _distinct(searched), best)[0]
 
     found = queries.groupBy("block", "turn").cogroup(candidates.groupBy("block", "turn")).applyInPandas(search, schema)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

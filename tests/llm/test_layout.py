@@ -121,6 +121,14 @@ def test_search_equals_brute_force(spark):
     assert top_matches(df.where("vec_id < 0"), F.lit(True)).count() == 0
 
 
+def test_every_vector_of_an_id_is_searched(spark):
+    rows = [(0, [1.0, 0.0]), (1, [0.5, 0.0]), (1, [2.0, 0.0]), (1, [2.0, 0.0]), (2, [1.0, 0.0])]
+    for given in (rows, rows[::-1]):
+        df = spark.createDataFrame(given, "vec_id long, embedding array<float>").coalesce(1)
+        got = sorted((r["rank"], r.vec_id, r.score) for r in top_matches(df, F.col("vec_id") == 0).collect())
+        assert got == [(1, 1, 2 << 20), (2, 2, 1 << 20), (3, 1, 1 << 19)]
+
+
 def test_bounds_save_scores():
     """Only part of a clustered table is evaluated."""
     import pandas as pd
