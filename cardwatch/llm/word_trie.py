@@ -28,8 +28,10 @@ from cardwatch.llm.chunks import ChunkCache, in_parts
 from cardwatch.llm.tables import corpus_table
 
 _SPACE = re.compile(r"\s")
+# stands between the ids of chunks; no id has a high byte
+_BREAK = b"\xff" * 4
 # these bound the memory of a task
-CHUNKS = 120_000
+CHUNKS = 400_000
 PART_CHARACTERS = 1_000_000
 
 
@@ -44,9 +46,15 @@ class PrefixEncoder:
         self.suffix = suffix
         self.rank = {pair: i for i, pair in enumerate(merges)}
         self.made = {a + b: (a, b) for a, b in merges}
-        self.longest = max((len(t.removesuffix(suffix) if suffix else t) for t in self.made), default=1)
         self.apart: dict[tuple[str, str], bool] = {}
         self.whole: dict[str, bool] = {}
+        self.tokens = {t for t in self.made if self.is_whole(t)}
+        # by the last two symbols of a token, the lengths that such tokens have, long ones first
+        lengths: dict[str, set[int]] = {}
+        for t in self.tokens:
+            bare, mark = (t.removesuffix(suffix), suffix) if suffix and t.endswith(suffix) else (t, "")
+            lengths.setdefault(bare[-2:] + mark, set()).add(len(bare))
+        self.lengths = {end: tuple(sorted(of, reverse=True)) for end, of in lengths.items()}
 
     def _edge(self, token: str, side: int) -> list[tuple[str, float]]:
         """The parts that lie at one end of ``token`` while it is built, each
@@ -98,20 +106,18 @@ class PrefixEncoder:
     def last_token(self, prefix: str, lasts: list[str], mark: str = "") -> str:
         """The last token of ``prefix``, whose final symbol carries ``mark``;
         ``lasts`` has the last token of every shorter prefix by its length."""
-        made, apart, whole = self.made, self.apart, self.whole
-        n = len(prefix)
-        for start in range(n - self.longest if n > self.longest else 0, n - 1):
-            token = prefix[start:] + mark
-            if token in made:
-                fits = whole.get(token)
-                if fits is None:
-                    fits = self.is_whole(token)
-                if fits and start:
-                    fits = apart.get((lasts[start], token))
+        apart, n = self.apart, len(prefix)
+        for length in self.lengths.get(prefix[-2:] + mark, ()):
+            if length <= n:
+                token = prefix[n - length:] + mark
+                if token in self.tokens:
+                    if length == n:
+                        return token
+                    fits = apart.get((lasts[n - length], token))
                     if fits is None:
-                        fits = self.stays_apart(lasts[start], token)
-                if fits:
-                    return token
+                        fits = self.stays_apart(lasts[n - length], token)
+                    if fits:
+                        return token
         return prefix[-1] + mark
 
     def encode(self, words: list[str], ids: dict[str, bytes]) -> dict[str, bytes]:
@@ -160,7 +166,7 @@ class WordEncoder:
     is decoded by joining its tokens with spaces.
     """
 
-    def __init__(self, model: str):
+    def __init__(self, model: str, chunks: int = CHUNKS, decode: bool = False):
         spec = json.loads(model)
         bpe = spec["model"]
         split, byte_level = spec["pre_tokenizer"]["pretokenizers"]
@@ -170,15 +176,27 @@ class WordEncoder:
         # only the normalizer is needed, so the library is not given the vocabulary
         bare = spec | {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": [], "post_processor": None}
         self.normalizer = Tokenizer.from_str(json.dumps(bare)).normalizer
-        self.words = regex.compile(split["pattern"]["Regex"]).findall
+        self.words = regex.compile(split["pattern"]["Regex"] + "|\n").findall
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         names = {i: t for t, i in (bpe["vocab"] | self.special).items()}
         self.names = [names.get(i, "") for i in range(max(names) + 1)]
+        self.symbols = _byte_symbols()
+        self.learn_words(spec)
+        self.written = ChunkCache(self._encode_written, limit=chunks)
+        self.chunks = ChunkCache(self._encode_chunks, limit=chunks)
+        self.decodes = decode
+
+    def learn_words(self, spec: dict) -> None:
+        """Prepare :meth:`encode_words` from the parsed file."""
+        bpe = spec["model"]
         self.codes = {t: i.to_bytes(4, "little") for t, i in bpe["vocab"].items()}
         pairs = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in bpe["merges"]]
         self.prefixes = PrefixEncoder(pairs, bpe.get("end_of_word_suffix") or "")
-        self.symbols = _byte_symbols()
-        self.chunks = ChunkCache(self._encode_chunks, limit=CHUNKS)
+
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of distinct words, which are written in the model's symbols, as little-endian 32-bit numbers."""
+        found = self.prefixes.encode(words, self.codes)
+        return [found[w] for w in words]
 
     def _parts(self, chunk: str) -> list[tuple[str, bool]]:
         """The chunk cut at special tokens: (piece, whether it is one)."""
@@ -195,64 +213,79 @@ class WordEncoder:
             rest = rest[at + len(token):]
         return parts
 
-    def _split(self, pieces: list[str]) -> list[list[str]]:
-        """The words of each piece of text, written in the model's symbols."""
+    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """The ids of pieces of text without special tokens.
+
+        All are normalized and split as one text, with a line end after each.
+        """
         normalized = self.normalizer.normalize_str
-        solid = [p for p in pieces if p and not _SPACE.search(p)]
-        known = dict(zip(solid, normalized(" ".join(solid)).split(" "), strict=True)) if solid else {}
-        words, symbols = self.words, self.symbols
-        return [words(text) if text.isascii() and text.isprintable() else
-                [w.encode("utf-8", "surrogatepass").decode("latin-1").translate(symbols) for w in words(text)]
-                for text in [known[p] if p in known else normalized(p) for p in pieces]]
-
-    def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
-        """The ids of each chunk as little-endian 32-bit numbers."""
+        # of plain characters only the case changes; other pieces without white space are normalized together
+        known = {p: p.lower() for p in pieces if p.isascii() and p.isprintable()}
+        solid = [p for p in pieces if p and p not in known and not _SPACE.search(p)]
+        known |= dict(zip(solid, normalized(" ".join(solid)).split(" "), strict=True)) if solid else {}
+        words = self.words("\n".join([known[p] if p in known else normalized(p) for p in pieces]))
+        return b"".join(self.written.look_up([words])[0]).split(_BREAK)
+
+    def _encode_written(self, words: list[str]) -> list[bytes]:
+        """The ids of distinct words as they are written in a text; of a line end, the break between chunks."""
+        written = " ".join([w for w in words if w != "\n"]).encode().decode("latin-1").translate(self.symbols)
+        ids = iter(self.encode_words(written.split(self.symbols[0x20]) if written else []))
+        return [_BREAK if w == "\n" else next(ids) for w in words]
+
+    def _encode_chunks(self, chunks: list[str]) -> list[bytes] | list[tuple[bytes, str]]:
+        """The ids of each chunk, and if the encoder decodes, their tokens with a space after each."""
         marked = {c: self._parts(c) for c in chunks if "<" in c}
         pieces = [c for c in chunks if c not in marked] + [p for parts in marked.values() for p, s in parts if not s]
-        words = self._split(pieces)
-        encoded = self.prefixes.encode(list(set().union(*words)), self.codes)
-        found = {p: encoded[w[0]] if len(w) == 1 else b"".join([encoded[x] for x in w]) for p, w in zip(pieces, words)}
+        found = dict(zip(pieces, self._encode_pieces(pieces)))
         for chunk, parts in marked.items():
             found[chunk] = b"".join([self.special[p].to_bytes(4, "little") if s else found[p] for p, s in parts])
-        return [found[c] for c in chunks]
-
-    def encode(self, texts: list[str]) -> list[tuple[np.ndarray, str]]:
-        """(ids, decoded text) of each text."""
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        self.chunks.learn(split)
-        at, name = self.chunks.values.__getitem__, self.names.__getitem__
-        out = []
-        for chunks in split:
-            ids = np.frombuffer(b"".join(map(at, chunks)), dtype="<i4")
-            out.append((ids, " ".join(map(name, ids.tolist()))))
-        return out
+        if not self.decodes:
+            return [found[c] for c in chunks]
+        names = self.names
+        return [(found[c], "".join([names[i] + " " for i in memoryview(found[c]).cast("I")])) for c in chunks]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian 32-bit numbers."""
+        return [b"".join(values) for values in self._values(texts)]
+
+    def encode_and_decode(self, texts: list[str]) -> tuple[list[bytes], list[str]]:
+        """The ids of the texts, and what they are decoded to."""
+        found = self._values(texts)
+        return [b"".join([ids for ids, _ in f]) for f in found], ["".join([text for _, text in f])[:-1] for f in found]
+
+    def _values(self, texts: list[str]) -> list[list]:
+        return self.chunks.look_up([t.replace("\n", " ").split(" ") for t in texts])
+
+    def forget(self) -> None:
+        """End the work. The caches refer back to the encoder; without them all is freed at once."""
+        del self.written, self.chunks
 
 
-def encoded(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encoded(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text", decode: bool = True) -> DataFrame:
     """(doc_id, n_tokens, ids, decoded) for every row of ``docs``.
 
     ``model`` is the text of the tokenizers file, ``ids`` are the text's token
-    ids in order and ``decoded`` is the text read back from them. Null and
-    blank texts have no ids. Repeated rows give repeated rows, other columns
-    are ignored, and an empty table gives an empty result.
+    ids in order and ``decoded`` is the text read back from them, left out
+    without ``decode``. Null and blank texts have no ids. Repeated rows give
+    repeated rows, other columns are ignored, and an empty table gives an
+    empty result.
     """
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = WordEncoder(model)
+        encoder = WordEncoder(model, decode=decode)
         for frame in frames:
             start = 0
             # each part is handed on by itself, as ids and decoded texts are larger than the texts
             for part in in_parts([t or "" for t in frame["text"]], PART_CHARACTERS):
-                done = pd.DataFrame(encoder.encode(part), columns=["ids", "decoded"])
-                done.insert(0, "doc_id", frame["doc_id"].array[start:start + len(part)])
-                done.insert(1, "n_tokens", done["ids"].map(len).astype("int64"))
-                yield done
+                found, texts = encoder.encode_and_decode(part) if decode else (encoder.encode(part), None)
+                ids = [np.frombuffer(data, dtype="<i4") for data in found]
+                done = pd.DataFrame({"doc_id": frame["doc_id"].array[start:start + len(part)],
+                                     "n_tokens": np.array([len(i) for i in ids], dtype=np.int64), "ids": ids})
+                yield done.assign(decoded=texts) if decode else done
                 start += len(part)
-        # the cache refers back to the encoder; without it both are freed at once,
-        # and the worker may go on to other work
-        del encoder.chunks
+        encoder.forget()
 
     return (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-            .mapInPandas(encode, "doc_id long, n_tokens long, ids array<int>, decoded string"))
+            .mapInPandas(encode, "doc_id long, n_tokens long, ids array<int>" + (", decoded string" if decode else "")))
 
 
 def encoded_documents(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
