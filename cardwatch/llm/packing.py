@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator, Mapping
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -53,6 +54,12 @@ class LibraryWordEncoder(WordEncoder):
         return [data[a:b] for a, b in zip([0, *cuts[:-1]], cuts)]
 
 
+@lru_cache(maxsize=1)
+def _encoder(model: str) -> LibraryWordEncoder:
+    """The encoder of a worker, which keeps common words from task to task."""
+    return LibraryWordEncoder(model)
+
+
 def id_type(model: str, end_id: int) -> str:
     """The smallest of two number types that all ids fit."""
     spec = json.loads(model)
@@ -65,7 +72,7 @@ def encoded_pieces(docs: DataFrame, model: str, end_id: int, length: int, kind:
     ``ids`` has numbers of the type ``kind``.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = LibraryWordEncoder(model)
+        encoder = _encoder(model)
         end = np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
             done = 0
@@ -80,7 +87,6 @@ def encoded_pieces(docs: DataFrame, model: str, end_id: int, length: int, kind:
                     [*kept.columns, pa.array(sizes[np.array(of, dtype=np.int64) - done]), pa.array(starts, pa.int64()), pa.array(widths),
                      pa.array(data, pa.binary())], names=["row", "doc_id", "source", "doc_tokens", "start", "length", "ids"])
                 done += len(part)
-        encoder.forget()
 
     return docs.mapInArrow(encode, "row long, doc_id long, source string, doc_tokens long, start long, length long, ids binary")
 

@@ -150,7 +150,7 @@ class PrefixEncoder:
         return out
 
 
-def _byte_symbols() -> dict[int, str]:
+def byte_symbols() -> dict[int, str]:
     """The printable character that byte-level models write for each byte."""
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     other = [b for b in range(256) if b not in set(plain)]
@@ -180,7 +180,7 @@ class WordEncoder:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         names = {i: t for t, i in (bpe["vocab"] | self.special).items()}
         self.names = [names.get(i, "") for i in range(max(names) + 1)]
-        self.symbols = _byte_symbols()
+        self.symbols = byte_symbols()
         self.learn_words(spec)
         self.written = ChunkCache(self._encode_written, limit=chunks)
         self.chunks = ChunkCache(self._encode_chunks, limit=chunks)
