@@ -53,6 +53,17 @@ def test_export_reads_back_as_the_dataset(spark, odd, scratch):
     assert_same_rows(good, odd, fd.FRAUD_DATASET_SQL)
 
 
+def test_lines_without_an_id_are_quarantined(spark, scratch):
+    names = [f.name for f in FRAUD_DATASET.fields]
+    # made-up lines: all fields empty, and one that only names a card
+    lone = ",".join("7" if n == "fk_card_id" else "" for n in names)
+    with open(os.path.join(scratch, "part.csv"), "w", encoding="utf-8") as f:
+        f.write("\n".join([",".join(names), "," * (len(names) - 1), lone, ",".join("5" if n == "id" else "" for n in names)]) + "\n")
+    good, quarantine = read_export(spark, scratch, FRAUD_DATASET)
+    assert [r.id for r in good.collect()] == [5]
+    assert sorted((r.line, r.reason) for r in quarantine.collect()) == sorted([("," * (len(names) - 1), "no_id"), (lone, "no_id")])
+
+
 def test_incremental_stop_resume_and_rerun(spark, sf0001, scratch):
     pay, term = read_table(spark, sf0001, "payment"), read_table(spark, sf0001, "terminal")
     table = os.path.join(scratch, "table")
