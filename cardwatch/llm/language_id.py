@@ -48,7 +48,9 @@ _WORD = re.compile(r"\S+")
 
 def letters_of(chunk: str) -> str:
     """The letters of a chunk of text, in lower case."""
-    return _NOT_LETTERS.sub("", chunk.lower())
+    left = _NOT_LETTERS.sub("", chunk.lower())
+    # number signs such as fractions are word characters, but no letters
+    return left if left.isalpha() else "".join(filter(str.isalpha, left))
 
 
 def grams(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -107,7 +107,8 @@ def mixed(docs: DataFrame, quality: Column | None = None, weights: Sequence[floa
     last = placed.where(F.col("slice") == F.col("end")).withColumn("more", (middle <= F.col("rest")).cast("int"))
     rest = placed.where(F.col("end").isNull() | (F.col("slice") != F.col("end"))).withColumn(
         "more", (F.col("end").isNull() & (F.col("rest") > 0) | (F.col("slice") < F.col("end"))).cast("int"))
-    copies = F.col("passes") + F.coalesce("more", F.lit(0))
+    # texts without words lie within a budget of nothing, too
+    copies = F.col("passes") + F.when(F.col("rest") > 0, F.coalesce("more", F.lit(0))).otherwise(0)
     return (rest.unionByName(last).withColumn("copies", copies)
             .select("doc_id", "source", "size", "source_size", "target", "copies",
                     (F.col("size") * F.col("copies")).alias("taken")))

@@ -57,20 +57,30 @@ ENDS_PARAGRAPH = HEADINGS | set("address article aside blockquote center details
 PARAGRAPH_SCOPE = set("button caption html object table td template th".split())
 # further words outside an article; inside one, a header holds its title
 OUTER_WORDS = {"header", "masthead"}
+# blocks around an article may hold articles of their own: comments, or beginnings of other stories
+OTHER_TEXTS = set("comment comments disqus promo promotion recommended related replies reply respond social sponsor sponsored widget widgets".split())
+# such a word first says what a block has or lacks, not what it is: "has-sidebar"
+STATES = set("has have hide is no not show with without".split())
+# how an element is left out: not at all, unless it holds the article, or always
+KEPT, AROUND, DROPPED = 0, 1, 2
 ARTICLE, OPEN, LINKS = 2, 1, 0
 COPY_SHARE = 0.8
 _WORDS = regex.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
-def _names_aside(tag: str, classes: str, ident: str, article: bool) -> bool:
-    """Whether the class names or the id of an element mark it as a block around an article."""
+def _names_aside(tag: str, classes: str, ident: str, article: bool) -> int:
+    """Whether the class names or the id of an element mark it as a block around an article: KEPT, AROUND or DROPPED."""
     if tag in ("html", "body"):
-        return False
+        return KEPT
     if not article and tag not in HEADINGS:
-        return any(w.lower() in ASIDE_WORDS or w.lower() in OUTER_WORDS for w in _WORDS.findall(f"{classes} {ident}"))
+        named = [[w.lower() for w in _WORDS.findall(name)] for name in f"{classes} {ident}".split()]
+        words = {w for of in named if of and of[0] not in STATES for w in of}
+        return DROPPED if words & OTHER_TEXTS else AROUND if words & (ASIDE_WORDS | OUTER_WORDS) else KEPT
     names = {"-".join(_WORDS.findall(c)).lower() for c in classes.split()}
+    comments = any(n.endswith(("comments", "commentlist")) for n in names)
     # the id of a heading is made from its text
-    return bool(names & (ASIDE_WORDS | ASIDE_NAMES)) or tag not in HEADINGS and "-".join(_WORDS.findall(ident)).lower() in ASIDE_IDS
+    found = comments or names & (ASIDE_WORDS | ASIDE_NAMES) or tag not in HEADINGS and "-".join(_WORDS.findall(ident)).lower() in ASIDE_IDS
+    return DROPPED if found else KEPT
 
 
 class _Lines(HTMLParser):
@@ -79,13 +89,13 @@ class _Lines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int]] = []
-        self.open: list[tuple[str, bool, bool]] = []  # (tag, left out, within an article)
+        self.open: list[tuple[str, int, bool]] = []  # (tag, how it is left out, within an article)
         self.parts: list[str] = []
         self.plain = False  # whether the line has text outside links
         self.links = 0
 
-    def _zone(self) -> tuple[bool, bool]:
-        return self.open[-1][1:] if self.open else (False, False)
+    def _zone(self) -> tuple[int, bool]:
+        return self.open[-1][1:] if self.open else (KEPT, False)
 
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
@@ -113,10 +123,15 @@ class _Lines(HTMLParser):
         aside, article = self._zone()
         given = {k: v or "" for k, v in attrs}
         roles = set(given.get("role", "").lower().split())
-        aside = (aside or tag in ASIDE or "hidden" in given or given.get("aria-hidden") == "true" or bool(roles & ASIDE_ROLES)
-                 or "display:none" in given.get("style", "").replace(" ", "") or _names_aside(tag, given.get("class", ""), given.get("id", ""), article)
-                 or not article and tag == "header")
-        article = article or tag in ("article", "main") or bool(roles & {"main", "article"}) or given.get("itemprop") == "articleBody"
+        named = tag in ("article", "main") or bool(roles & {"main", "article"}) or given.get("itemprop") == "articleBody"
+        found = _names_aside(tag, given.get("class", ""), given.get("id", ""), article)
+        if named:
+            aside, found = (KEPT if a == AROUND else a for a in (aside, found))
+        if (tag in ASIDE or "hidden" in given or given.get("aria-hidden") == "true" or roles & ASIDE_ROLES
+                or "display:none" in given.get("style", "").replace(" ", "") or not article and tag == "header"):
+            found = DROPPED
+        aside = max(aside, found)
+        article = article or named
         self.links += tag == "a"
         self.open.append((tag, aside, article))
 

@@ -53,6 +53,13 @@ def test_mixed(table, request):
     assert mix.columns == docs.columns and mix.count() == sum(r.copies for r in got)
 
 
+@pytest.mark.parametrize("seed", range(4))
+def test_blank_texts_are_not_taken_once_more(spark, seed):
+    # every source is taken twice, so nothing is left for a partial pass
+    docs = spark.createDataFrame([(i, "a b c" if i % 4 else " ", "s") for i in range(40)], "doc_id long, text string, source string")
+    assert {r.copies for r in mixed(docs, weights=(1.0,), share=2.0, seed=seed).collect()} == {2}
+
+
 def test_better_documents_come_first(spark):
     docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("one two").alias("text"),
                                     (F.col("id") % 2).cast("string").alias("source"), (F.col("id") % 4 < 2).alias("good"))

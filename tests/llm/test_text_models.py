@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardwatch.llm import language_id, toxicity
+from cardwatch.llm.language_id import letters_of
 from cardwatch.llm.page_text import common_lines, extracted, page_lines
 
 
@@ -106,6 +107,19 @@ def test_headings_named_like_menus_are_text():
     assert page_lines('<h2 id="related-work">Outside</h2><div id="related-work">Links</div>') == [("Outside", 1)]
 
 
+@pytest.mark.parametrize("around", ['<div class="site has-sidebar">', '<div id="page-header-wrap">', '<div class="no-ads with-nav">'])
+def test_articles_are_kept_in_any_wrapper(around):
+    # a made-up page
+    page = f"""{around}<p>Menu</p><article class="post"><p>Text</p><div class="user-comments"><p>Nice!</p></div>
+               <ol class="commentlist"><li>Thanks</li></ol></article></div>"""
+    assert [t for t, zone in page_lines(page) if zone == 2] == ["Text"]
+    assert page_lines('<div class="related-posts"><article>Other story</article></div>') == []
+
+
+def test_number_signs_are_no_letters():
+    assert [letters_of(t) for t in ("½", "²x³", "٣", "Ⅷ", "Ünï-1")] == ["", "x", "", "", "ünï"]
+
+
 def test_lines_and_alignment():
     assert page_lines("<p>a<p>b</b></i></p>c<unknown>d") == [("a", 1), ("b", 1), ("c", 1), ("d", 1)]
     rng = np.random.default_rng(4)
