@@ -33,13 +33,17 @@ class ChunkCache:
         new = set().union(*texts) if texts else set()
         if len(self.values) > self.limit:
             self.aside, self.values = self.values if self.keep else {}, {}
-        new.difference_update(self.values.keys())
-        again = new.intersection(self.aside)
-        self.values.update({c: self.aside[c] for c in again})
-        new -= again
-        if new:
-            chunks = list(new)
-            self.values.update(zip(chunks, self.compute(chunks)))
+        # asks for each new chunk; set operations would walk through all that is held
+        values, aside = self.values, self.aside
+        chunks = []
+        for c in new:
+            if c not in values:
+                if c in aside:
+                    values[c] = aside[c]
+                else:
+                    chunks.append(c)
+        if chunks:
+            values.update(zip(chunks, self.compute(chunks)))
 
     def look_up(self, texts: Sequence[Sequence[str]]) -> list[list]:
         """The values of the chunks of each text. No value may be None."""

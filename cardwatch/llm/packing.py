@@ -57,7 +57,7 @@ class LibraryWordEncoder(WordEncoder):
 @lru_cache(maxsize=1)
 def _encoder(model: str) -> LibraryWordEncoder:
     """The encoder of a worker, which keeps common words from task to task."""
-    return LibraryWordEncoder(model)
+    return LibraryWordEncoder(model, chunks=800_000)
 
 
 def id_type(model: str, end_id: int) -> str:
