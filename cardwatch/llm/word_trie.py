@@ -15,7 +15,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
-from itertools import accumulate
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -31,7 +31,7 @@ _SPACE = re.compile(r"\s")
 # stands between the ids of chunks; no id has a high byte
 _BREAK = b"\xff" * 4
 # these bound the memory of a task
-CHUNKS = 400_000
+CHUNKS = 600_000
 PART_CHARACTERS = 1_000_000
 
 
@@ -256,9 +256,11 @@ class WordEncoder:
     def _values(self, texts: list[str]) -> list[list]:
         return self.chunks.look_up([t.replace("\n", " ").split(" ") for t in texts])
 
-    def forget(self) -> None:
-        """End the work. The caches refer back to the encoder; without them all is freed at once."""
-        del self.written, self.chunks
+
+@lru_cache(maxsize=1)
+def _encoder(model: str, decode: bool) -> WordEncoder:
+    """The encoder of a worker, which keeps common chunks from task to task."""
+    return WordEncoder(model, decode=decode)
 
 
 def encoded(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text", decode: bool = True) -> DataFrame:
@@ -271,7 +273,7 @@ def encoded(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str =
     empty result.
     """
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = WordEncoder(model, decode=decode)
+        encoder = _encoder(model, decode)
         for frame in frames:
             start = 0
             # each part is handed on by itself, as ids and decoded texts are larger than the texts
@@ -282,7 +284,6 @@ def encoded(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str =
                                      "n_tokens": np.array([len(i) for i in ids], dtype=np.int64), "ids": ids})
                 yield done.assign(decoded=texts) if decode else done
                 start += len(part)
-        encoder.forget()
 
     return (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
             .mapInPandas(encode, "doc_id long, n_tokens long, ids array<int>" + (", decoded string" if decode else "")))
