@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.functions.numeric import distance_from_origin, safe_ratio
@@ -46,16 +46,16 @@ def period_dataset(spark: SparkSession, data_dir: str, first: str = PERIOD_FIRST
                                first, last)
 
 
-def one_hot_features(dataset: DataFrame) -> DataFrame:
-    """id, fraud and the 12 one-hot features. Indicator columns are fixed, so
-    a category absent from the data still has its column."""
+def one_hot_features(dataset: DataFrame, *more: Column) -> DataFrame:
+    """id, fraud and the 12 one-hot features, then the columns ``more``. Indicator
+    columns are fixed, so a category absent from the data still has its column."""
     return dataset.select(
         "id", F.col("fraud").cast("int").alias("fraud"),
         distance_from_origin(F.col("coord_x"), F.col("coord_y")).alias("distance"),
         F.coalesce((F.col("card_model") == "CHIP").cast("int"), F.lit(0)).alias("card_model_CHIP"),
         F.coalesce((F.col("card_model") == "VIRTUAL").cast("int"), F.lit(0)).alias("card_model_VIRTUAL"),
         F.coalesce((F.col("card_type") == "CREDIT").cast("int"), F.lit(0)).alias("card_type_CREDIT"),
-        "amount", "tx_1d", "avg_1d", "tx_7d", "avg_7d", "tx_30d", "avg_30d", "time_btw_cc_tx")
+        "amount", "tx_1d", "avg_1d", "tx_7d", "avg_7d", "tx_30d", "avg_30d", "time_btw_cc_tx", *more)
 
 
 def one_hot_matrix(dataset: DataFrame, seed: int = SPLIT_SEED, ids: DataFrame | None = None) -> DataFrame:
