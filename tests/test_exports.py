@@ -102,3 +102,29 @@ def test_plain_decimal_round_trips_random_doubles(spark):
     for row in df.select("x", plain_decimal(df.x).alias("t")).collect():
         assert "E" not in row.t and "e" not in row.t
         assert float(row.t) == row.x, (row.x, row.t)
+
+
+def test_consolidated_files_hold_all_rows_in_order(spark, sf001, scratch):
+    pay, term = read_table(spark, sf001, "payment"), read_table(spark, sf001, "terminal")
+    source, target = os.path.join(scratch, "parts"), os.path.join(scratch, "files")
+    X.write_export(X.render_export(fd.build_fraud_dataset(pay, term)).repartition(9), source)
+    X.consolidate_export(spark, source, target, scratch, rows_per_file=5000)
+    out = X.consolidate_export(spark, source, target, scratch, rows_per_file=700)
+    want = sorted(X.read_export_text(spark, source).collect(), key=lambda r: int(r.id))
+    got = sorted(out.collect(), key=lambda r: int(r.id))
+    assert [tuple(r)[1:] for r in got] == [tuple(r) for r in want]
+    assert [r.file for r in got] == [i // 700 + 1 for i in range(len(want))]
+    ids = []
+    for name in sorted(n for n in os.listdir(target) if n.endswith(".csv")):
+        with open(os.path.join(target, name), encoding="utf-8") as f:
+            header, *lines = f.read().splitlines()
+        assert header.split(",") == FRAUD_DATASET.fieldNames()
+        ids += [int(line.split(",")[0]) for line in lines]
+    assert ids == list(range(1, len(want) + 1))
+
+
+def test_consolidating_an_empty_export(spark, sf0001, scratch):
+    pay, term = read_table(spark, sf0001, "payment").limit(0), read_table(spark, sf0001, "terminal")
+    source = os.path.join(scratch, "parts")
+    X.export_fraud_dataset(pay, term, source)
+    assert X.consolidate_export(spark, source, os.path.join(scratch, "files"), scratch).count() == 0
