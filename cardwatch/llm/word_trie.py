@@ -258,22 +258,24 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=1)
-def _encoder(model: str, decode: bool) -> WordEncoder:
+def _encoder(model: str, decode: bool, chunks: int) -> WordEncoder:
     """The encoder of a worker, which keeps common chunks from task to task."""
-    return WordEncoder(model, decode=decode)
+    return WordEncoder(model, chunks, decode)
 
 
-def encoded(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text", decode: bool = True) -> DataFrame:
+def encoded(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text", decode: bool = True,
+            chunks: int = CHUNKS) -> DataFrame:
     """(doc_id, n_tokens, ids, decoded) for every row of ``docs``.
 
     ``model`` is the text of the tokenizers file, ``ids`` are the text's token
     ids in order and ``decoded`` is the text read back from them, left out
-    without ``decode``. Null and blank texts have no ids. Repeated rows give
+    without ``decode``. A worker remembers about ``chunks`` chunks of text; fewer
+    take less memory and more time. Null and blank texts have no ids. Repeated rows give
     repeated rows, other columns are ignored, and an empty table gives an
     empty result.
     """
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = _encoder(model, decode)
+        encoder = _encoder(model, decode, chunks)
         for frame in frames:
             start = 0
             # each part is handed on by itself, as ids and decoded texts are larger than the texts
