@@ -119,7 +119,8 @@ def fingerprint_links(fingerprints: DataFrame, column: str, max_bits: int = MAX_
     # fingerprints with equal counts share every point around them; they are compared at the middle one
     once = (F.col("va") != F.col("vb")) | (F.col("va") == F.col("point"))
     close = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
-    return left.join(right, "point").where((F.col("a") < F.col("b")) & once & close).select("a", "b").distinct()
+    # a fingerprint has dozens of points, which size estimates leave out: without the hint they would be broadcast
+    return left.join(right.hint("merge"), "point").where((F.col("a") < F.col("b")) & once & close).select("a", "b").distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS,

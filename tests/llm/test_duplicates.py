@@ -126,3 +126,9 @@ def test_words_and_long_texts():
     assert fingerprint(None) == fingerprint("") == fingerprint(" \n") == 0
     text = "x y z " * 40_000
     assert fingerprint(text) == _plain_fingerprint(text)
+
+
+def test_grid_points_are_not_broadcast(spark):
+    prints = spark.range(1000).selectExpr("xxhash64(id) AS f")
+    plan = fingerprint_links(prints, "f")._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
