@@ -1,36 +1,14 @@
-"""Reading corpus tables and keeping intermediate results in shared storage."""
+"""Reading corpus tables."""
 
 from __future__ import annotations
 
 import os
-import shutil
-import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardwatch.session import work_root
+from cardwatch.session import share_package, staged
 
-
-# Rows reach Python workers in batches. Texts may be very long, so a batch ends
-# at this size and not only at a number of rows.
-BATCH_BYTES = 8 << 20
-
-_shared: set[str] = set()
-
-
-def share_package(spark: SparkSession) -> None:
-    """Let Python workers import this package wherever they run, in batches of bounded size.
-
-    Ships nothing if the package was itself shipped to the session as an archive.
-    """
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
-    package = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    app = spark.sparkContext.applicationId
-    if app not in _shared and os.path.isdir(package):
-        name = os.path.basename(package)
-        spark.sparkContext.addPyFile(shutil.make_archive(
-            os.path.join(tempfile.mkdtemp(prefix=f"{name}-"), name), "zip", os.path.dirname(package), name))
-        _shared.add(app)
+__all__ = ["corpus_table", "free_name", "share_package", "staged"]
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -39,17 +17,6 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` below the cluster's shared checkpoint folder and read it back.
-
-    Cuts lineage: later steps read a fixed table, which survives lost
-    executors and is not computed again.
-    """
-    path = work_root(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def free_name(base: str, *frames: DataFrame) -> str:
     """A column name starting with ``base`` that none of ``frames`` has."""
     taken = {c.lower() for df in frames for c in df.columns}

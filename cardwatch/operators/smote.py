@@ -6,15 +6,17 @@ the raw features, distance ties broken by the smaller id) and ``u`` in
 [0, 1). Parents, neighbour choice and ``u`` come from seeded hashes of the
 synthetic row's number, so the output is repeatable on any partitioning.
 
-Exact neighbours without comparing all pairs: the most widely spread features
-are cut at their quantiles, which divides the minority rows into cells. Then
+Exact neighbours without comparing all pairs: the minority rows are divided into
+cells of about equal row counts by cutting at medians, each time along the
+feature that is spread most widely. Then
 
-1. the k nearest among the rows of its own cell and those beside it along a
-   random direction give an upper bound ``r`` on each row's k-th neighbour
-   distance, and
-2. every true neighbour lies in a cell that is within ``r`` of the row.
+1. the k nearest rows of its own cell give an upper bound ``r`` on each row's
+   k-th neighbour distance, and
+2. every row visits the other cells whose bounding box is within ``r``, and
+   only rows found there that are no further than ``r`` are kept.
 
-Both steps are equi-joins on the cell. Identical feature vectors are collapsed
+A task holds the rows of one cell at a time, and only ids and distances travel
+on, never the pairs that were compared. Identical feature vectors are collapsed
 first to their k+1 smallest ids (a top-k window that limits before its
 shuffle): ties are broken by the smaller id, so no other member of a group of
 copies can be a neighbour. The approximate variant compares only rows that
@@ -25,17 +27,23 @@ from __future__ import annotations
 
 import math
 import random
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.operators.ordering import HASH_BUCKET_BITS, ranked_by_bucket
+from cardwatch.session import share_package, staged
 
-
-# the neighbour search cuts so many features, into cells of about so many rows
-CELL_FEATURES = 4
-CELL_ROWS = 32
+# the neighbour search divides the rows into cells of about so many, at most 2^MAX_CUTS of them
+CELL_ROWS = 1_024
+MAX_CUTS = 12
+# rows for each cell that the cuts are chosen from; cuts decide how even the cells are, not what is found
+CUT_SAMPLE = 64
+# distances worked out at a time
+BLOCK_PAIRS = 1 << 20
 
 
 class TooFewMinorityRows(ValueError):
@@ -71,79 +79,145 @@ def _project(features: Sequence[str], direction: Sequence[float]) -> Column:
     return total
 
 
-def _rank_window_candidates(pts: DataFrame, proj: Column, k: int) -> DataFrame:
-    """Pairs (a, b) of rows at most k apart in projection order."""
+def _rank_window_candidates(pts: DataFrame, features: Sequence[str], proj: Column, k: int) -> DataFrame:
+    """(a, b, _d2): ids of rows at most k apart in projection order, and their squared distance."""
     ranked = ranked_by_bucket(pts.withColumn("_p", proj), F.floor(F.col("_p")), [F.col("_p"), F.col("id")],
                               "_rk")
     offsets = F.array(*[F.lit(o) for o in range(-k, k + 1) if o != 0])
     a = ranked.select(F.struct(*[F.col(c) for c in pts.columns]).alias("a"), F.col("_rk").alias("_rk_a"))
     a = a.withColumn("_rk_b", F.explode(F.transform(offsets, lambda o: F.col("_rk_a") + o)))
     b = ranked.select(F.struct(*[F.col(c) for c in pts.columns]).alias("b"), F.col("_rk").alias("_rk_b"))
-    return a.join(b, "_rk_b", "inner").select("a", "b")
-
-
-def _top_k(pairs: DataFrame, features: Sequence[str], k: int) -> DataFrame:
-    """Per row a, its k nearest b by (distance, id): (id, nn, nn_id, nn_features...)."""
-    d = pairs.withColumn("_d2", _sq_dist(features, "a", "b"))
-    w = Window.partitionBy(F.col("a.id")).orderBy(F.col("_d2"), F.col("b.id"))
-    return (d.withColumn("_nn", F.row_number().over(w) - 1).where(F.col("_nn") < k))
+    return a.join(b, "_rk_b", "inner").select(F.col("a.id").alias("a"), F.col("b.id").alias("b"),
+                                              _sq_dist(features, "a", "b").alias("_d2"))
 
 
-def cell_cuts(pts: DataFrame, features: Sequence[str]) -> dict[str, list[float]]:
-    """Values that cut the most widely spread features into bins of equal row counts.
+def median_cuts(sample: np.ndarray, levels: int) -> tuple[np.ndarray, np.ndarray]:
+    """(feature, value) of the cuts that halve ``sample`` so many times.
 
-    Together the bins make about one cell for every ``CELL_ROWS`` rows.
+    Cut ``i`` is followed by cut ``2i + 1`` for rows below its value and by ``2i + 2`` for the others.
     """
-    ends = pts.agg(F.count(F.lit(1)).alias("n"), *[F.percentile_approx(f, [0.1, 0.9], 1000).alias(f) for f in features]).first()
-    widest = sorted((f for f in features if ends["n"]), key=lambda f: ends[f][0] - ends[f][1])[:CELL_FEATURES]
-    if not widest:
-        return {}
-    bins = max(1, round((ends["n"] / CELL_ROWS) ** (1 / len(widest))))
-    at = [i / bins for i in range(1, bins)]
-    if not at:
-        return {f: [] for f in widest}
-    cuts = pts.agg(*[F.percentile_approx(f, at, 10_000).alias(f) for f in widest]).first()
-    return {f: sorted(set(cuts[f])) for f in widest}
-
-
-def _with_cells(rows: DataFrame, cuts: dict[str, list[float]], reach: Column) -> DataFrame:
-    """Every row once for each cell at most ``reach`` away, its bins in columns ``_bin0``, ``_bin1`` and so on.
-
-    Feature by feature, what is left of the reach shrinks by the distance to the bin taken.
+    features, values = np.zeros(2**levels - 1, dtype=np.int64), np.zeros(2**levels - 1)
+    parts = [sample]
+    for i in range(2**levels - 1):
+        part = parts[i]
+        if len(part):
+            features[i] = part.std(axis=0).argmax()
+            x = np.sort(part[:, features[i]])
+            # of the two places beside the rows that share the middle value, the one nearer to the middle
+            first, last = np.searchsorted(x, x[len(x) // 2]), np.searchsorted(x, x[len(x) // 2], "right")
+            values[i] = x[first if last == len(x) or len(x) - first <= last else last]
+        below = part[:, features[i]] < values[i]
+        parts += [part[below], part[~below]]
+        parts[i] = None
+    return features, values
+
+
+def _cell_of(x: np.ndarray, cuts: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """The cell of each row of ``x``."""
+    features, values = cuts
+    at, rows = np.zeros(len(x), dtype=np.int64), np.arange(len(x))
+    for _ in range(len(features).bit_length()):
+        at = 2 * at + 1 + (x[rows, features[at]] >= values[at])
+    return at - len(features)
+
+
+def _nearest_in_cell(ids: np.ndarray, x: np.ndarray, reach: np.ndarray, member_ids: np.ndarray,
+                     members: np.ndarray, k: int) -> Iterator[pd.DataFrame]:
+    """Per row its k nearest other members of one cell, none further than its ``reach`` (a squared distance)."""
+    step = max(1, BLOCK_PAIRS // len(members))
+    columns = np.ascontiguousarray(members.T)
+    for start in range(0, len(x), step):
+        part = slice(start, start + step)
+        # added up feature by feature, as the distances of a join would be
+        d2 = np.zeros((len(x[part]), len(members)))
+        for f, column in enumerate(columns):
+            apart = x[part, f, None] - column
+            apart *= apart
+            d2 += apart
+        d2[ids[part, None] == member_ids] = np.inf
+        limit = reach[part]
+        if np.isinf(limit).any() and len(members) > k:
+            limit = np.minimum(limit, np.partition(d2, k - 1, axis=1)[:, k - 1])
+        row, at = np.nonzero((d2 <= limit[:, None]) & (d2 < np.inf))
+        found, other = d2[row, at], member_ids[at]
+        order = np.lexsort((other, found, row))
+        row, found, other = row[order], found[order], other[order]
+        best = np.arange(len(row)) - np.searchsorted(row, row) < k
+        yield pd.DataFrame({"a": ids[part][row[best]], "b": other[best], "_d2": found[best]})
+
+
+def _visited(members: DataFrame, visits: DataFrame, features: Sequence[str], k: int) -> DataFrame:
+    """(a, b, _d2) of the nearest ``members`` in the cells that the rows of ``visits`` go to.
+
+    Both have id, the features and ``_cell``; visits also the squared distance ``_reach``.
     """
-    out = rows.withColumn("_left", reach * reach * F.lit(1 + 1e-9))
-    for i, (f, values) in enumerate(cuts.items()):
-        edges = F.array(*[F.lit(v) for v in values]).cast("array<double>")
-
-        def bin_of(x: Column) -> Column:
-            return F.size(F.filter(edges, lambda edge: edge <= x))
-
-        x, taken, own = F.col(f), F.col(f"_bin{i}"), bin_of(F.col(f))
-        gap = (F.when(taken > own, F.get(edges, taken - 1) - x)
-               .when(taken < own, x - F.get(edges, taken)).otherwise(F.lit(0.0)))
-        far = F.sqrt(F.col("_left"))
-        out = (out.withColumn(f"_bin{i}", F.explode(F.sequence(bin_of(x - far), bin_of(x + far))))
-               .withColumn("_left", F.greatest(F.col("_left") - gap * gap, F.lit(0.0))))
-    return out.drop("_left")
-
-
-def pairs_in_reach(pts: DataFrame, features: Sequence[str], k: int, seed: int) -> DataFrame:
-    """Pairs (a, b) of different rows that hold every row's k nearest neighbours."""
-    copies = Window.partitionBy(*features).orderBy("id")
+    names = list(features)
+
+    def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # a cell's members come before the rows that visit it
+        cell, ids, held = None, np.zeros(0, dtype=np.int64), np.zeros((0, len(names)))
+        for frame in frames:
+            for of, part in frame.groupby("_cell", sort=False):
+                if of != cell:
+                    cell, ids, held = of, ids[:0], held[:0]
+                visits_it = part["_reach"].notna().to_numpy()
+                part_ids, x = part["id"].to_numpy(), part[names].to_numpy(dtype=np.float64)
+                ids, held = np.append(ids, part_ids[~visits_it]), np.concatenate([held, x[~visits_it]])
+                if len(ids) and visits_it.any():
+                    yield from _nearest_in_cell(part_ids[visits_it], x[visits_it], part["_reach"].to_numpy()[visits_it],
+                                                ids, held, k)
+
+    columns = ["_cell", "id", "_reach", *names]
+    both = members.withColumn("_reach", F.lit(None).cast("double")).select(columns).unionByName(visits.select(columns))
+    return (both.repartition("_cell").sortWithinPartitions("_cell", F.col("_reach").asc_nulls_first())
+            .mapInPandas(search, "a long, b long, _d2 double"))
+
+
+def _exact_candidates(pts: DataFrame, features: Sequence[str], k: int) -> DataFrame:
+    """(a, b, _d2): pairs of different rows that hold every row's k nearest neighbours."""
+    share_package(pts.sparkSession)
+    names = list(features)
+    copies = Window.partitionBy(*names).orderBy("id")
     members = pts.withColumn("_m", F.row_number().over(copies)).where(F.col("_m") <= k + 1).drop("_m")
-    cuts = cell_cuts(members, features)
-    bins, row = [f"_bin{i}" for i in range(len(cuts))], F.struct(*pts.columns)
-    b = _with_cells(members, cuts, F.lit(0.0)).select(row.alias("b"), *bins)
-
-    def met(rows: DataFrame, reach: Column) -> DataFrame:
-        a = _with_cells(rows, cuts, reach).select(row.alias("a"), *bins)
-        return a.join(b, bins).where(F.col("a.id") != F.col("b.id")).select("a", "b")
-
-    # rows next to each other along a line give a bound where a cell has too few rows
-    beside = _rank_window_candidates(pts, _project(features, unit_direction(features, seed)), k)
-    near = _top_k(met(pts, F.lit(0.0)).unionByName(beside).dropDuplicates(["a", "b"]), features, k)
-    bound = near.groupBy(F.col("a.id").alias("id")).agg(F.sqrt(F.max("_d2")).alias("_r"))
-    return met(pts.join(bound, "id"), F.col("_r"))
+    n = members.count()
+    levels = min(MAX_CUTS, max(0, math.ceil(math.log2(max(n, 1) / CELL_ROWS))))
+    share = F.lit(min(1.0, CUT_SAMPLE * 2**levels / max(n, 1)) * 1_000_000)
+    sample = members.where(F.pmod(F.xxhash64(F.lit(7), "id"), F.lit(1_000_000)) < share).select(names) if levels else None
+    cuts = median_cuts(sample.toPandas().to_numpy(dtype=np.float64) if levels else np.zeros((0, len(names))), levels)
+    types = ", ".join(f"`{f}` double" for f in names)
+
+    def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            yield frame.assign(_cell=_cell_of(frame[names].to_numpy(dtype=np.float64), cuts))
+
+    def visit(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            x, reach = frame[names].to_numpy(dtype=np.float64), frame["_reach"].to_numpy()
+            away = np.zeros((len(x), len(low)))
+            for f in range(len(names)):
+                apart = np.maximum(np.maximum(low[:, f] - x[:, f, None], x[:, f, None] - high[:, f]), 0.0)
+                away += apart * apart
+            row, at = np.nonzero((away <= reach[:, None] * (1 + 1e-9)) & (frame["_cell"].to_numpy()[:, None] != cells))
+            for start in range(0, len(row), 50_000):
+                part = slice(start, start + 50_000)
+                yield frame.iloc[row[part]].assign(_cell=cells[at[part]])
+
+    placed = f"id long, {types}, _cell long"
+    members = members.select("id", *names).mapInPandas(place, placed)
+    rows = pts.select("id", *names).mapInPandas(place, placed)
+    own = staged(_visited(members, rows.withColumn("_reach", F.lit(math.inf)), names, k), "own-cell")
+    if not levels:
+        return own
+    boxes = members.groupBy("_cell").agg(*[of(f).alias(f"{of.__name__}_{i}") for of in (F.min, F.max)
+                                           for i, f in enumerate(names)]).toPandas()
+    cells, ends = boxes["_cell"].to_numpy(), boxes.drop(columns="_cell").to_numpy(dtype=np.float64)
+    low, high = ends[:, :len(names)], ends[:, len(names):]
+    # without k rows in its own cell, a row has to look everywhere
+    bound = own.groupBy(F.col("a").alias("id")).agg(
+        F.when(F.count(F.lit(1)) == k, F.max("_d2")).otherwise(F.lit(math.inf)).alias("_reach"))
+    reaching = rows.join(bound, "id", "left").withColumn("_reach", F.coalesce("_reach", F.lit(math.inf)))
+    visits = reaching.select("id", *names, "_cell", "_reach").mapInPandas(visit, f"{placed}, _reach double")
+    return own.unionByName(_visited(members, visits, names, k))
 
 
 def nearest_neighbours(minority: DataFrame, features: Sequence[str], k: int = 5,
@@ -155,13 +229,19 @@ def nearest_neighbours(minority: DataFrame, features: Sequence[str], k: int = 5,
     """
     pts = minority.select("id", *[F.col(f).cast("double").alias(f) for f in features])
     if approximate:
-        cands = None
+        found = None
         for j in range(projections):
-            more = _rank_window_candidates(pts, _project(features, unit_direction(features, seed + j)), k)
-            cands = more if cands is None else cands.unionByName(more)
-        return _top_k(cands.dropDuplicates(["a", "b"]), features, k)
-
-    return _top_k(pairs_in_reach(pts, features, k, seed), features, k)
+            more = _rank_window_candidates(pts, features, _project(features, unit_direction(features, seed + j)), k)
+            found = more if found is None else found.unionByName(more)
+        found = found.dropDuplicates(["a", "b"])
+    else:
+        found = _exact_candidates(pts, features, k)
+    nearest = Window.partitionBy("a").orderBy("_d2", "b")
+    best = found.withColumn("_nn", F.row_number().over(nearest) - 1).where(F.col("_nn") < k)
+    row = F.struct(*pts.columns)
+    return (best.withColumnsRenamed({"a": "_a", "b": "_b"})
+            .join(pts.select(F.col("id").alias("_a"), row.alias("a")), "_a")
+            .join(pts.select(F.col("id").alias("_b"), row.alias("b")), "_b").select("a", "b", "_d2", "_nn"))
 
 
 def smote(train: DataFrame, features: Sequence[str], label: str = "fraud", k: int = 5, seed: int = 1234,

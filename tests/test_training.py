@@ -5,10 +5,12 @@ from __future__ import annotations
 import itertools
 import math
 
+import numpy as np
 import pytest
 from oracle import assert_same_rows, duck
 
 from cardwatch.operators.ordering import with_seeded_split
+from cardwatch.operators import smote as S
 from cardwatch.operators.smote import TooFewMinorityRows, nearest_neighbours, smote
 from cardwatch.plans import fraud_dataset as fd
 from cardwatch.plans import training as T
@@ -156,3 +158,27 @@ def test_approximate_neighbours_are_mostly_the_true_ones(spark):
     true = _brute_neighbours(points, 5)
     assert len(got) == 5 * len(points)
     assert sum(b in true[a] for a, b in got) >= 0.9 * len(got)
+
+
+def test_exact_neighbours_across_many_cells(spark, monkeypatch):
+    import random
+    monkeypatch.setattr(S, "CELL_ROWS", 16)
+    rnd = random.Random(4)
+    # made-up points: most are zero in the feature that is spread most widely
+    points = {i: (rnd.choice([0.0, 0.0, rnd.random() * 1000]), float(rnd.randint(0, 9)), rnd.random() * 5) for i in range(1, 401)}
+    df = spark.createDataFrame([(i, *p) for i, p in points.items()], "id long, f1 double, f2 double, f3 double")
+    got = nearest_neighbours(df, ["f1", "f2", "f3"], 5)
+    mine: dict[int, list] = {}
+    for a, _, b in sorted(got.select("a.id", "_nn", "b.id").collect()):
+        mine.setdefault(a, []).append(b)
+    assert mine == _brute_neighbours(points, 5)
+    # pairs that were compared do not travel: few more than the neighbours themselves do
+    found = S._exact_candidates(df, ["f1", "f2", "f3"], 5)
+    assert found.columns == ["a", "b", "_d2"] and found.count() < 5 * 5 * len(points)
+
+
+def test_cuts_divide_rows_with_a_common_value():
+    x = np.zeros((1024, 2))
+    x[:400, 0], x[:, 1] = np.arange(400) * 9.0, np.arange(1024) % 64
+    sizes = np.bincount(S._cell_of(x, S.median_cuts(x, 4)), minlength=16)
+    assert sizes.sum() == 1024 and sizes.max() <= 200
