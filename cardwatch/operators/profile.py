@@ -1,9 +1,9 @@
 """Column profiles: type, row count, non-null count and distinct count.
 
-All columns are profiled in a single aggregate pass. The exact profile uses
-``count(DISTINCT ...)`` per column, which Spark plans with one expand and two
-partial aggregations; the approximate profile uses mergeable HLL sketches,
-so its state per column stays a few kilobytes on any table size.
+All columns are profiled in a single pass. The exact profile counts the rows of
+each (column, value) first, so a task holds one short key for each distinct
+value it meets; the approximate profile uses mergeable HLL sketches, so its
+state per column stays a few kilobytes on any table size.
 """
 
 from __future__ import annotations
@@ -34,19 +34,42 @@ def _sketchable(c: str, dtype: T.DataType) -> Column:
     return col.cast("string")
 
 
+def _as_text(c: str, dtype: T.DataType) -> Column:
+    """A text that is equal exactly when the column is."""
+    if isinstance(dtype, T.StringType):
+        return F.col(c)
+    if isinstance(dtype, T.BinaryType):
+        return F.hex(c)
+    if isinstance(dtype, (T.ArrayType, T.StructType)):
+        return F.when(F.col(c).isNotNull(), F.to_json(F.struct(c), {"ignoreNullFields": "false"}))
+    return _sketchable(c, dtype).cast("string")
+
+
+def _exact_counts(df: DataFrame) -> DataFrame:
+    """One row: ``_rows``, and for each column its non-null rows ``_nn<i>`` and distinct values ``_d<i>``."""
+    fields = df.schema.fields
+    cells = F.array(*[F.struct(F.lit(i).alias("i"), _as_text(f.name, f.dataType).alias("value")) for i, f in enumerate(fields)])
+    values = df.select(F.explode(cells).alias("c")).groupBy("c.i", "c.value").agg(F.count(F.lit(1)).alias("n"))
+    aggs = [F.coalesce(F.sum(F.when(F.col("i") == 0, F.col("n"))), F.lit(0)).alias("_rows")]
+    for i in range(len(fields)):
+        present = (F.col("i") == i) & F.col("value").isNotNull()
+        aggs += [F.coalesce(F.sum(F.when(present, F.col("n"))), F.lit(0)).alias(f"_nn{i}"), F.count_if(present).alias(f"_d{i}")]
+    return values.agg(*aggs)
+
+
 def profile_columns(df: DataFrame, approximate: bool = False) -> DataFrame:
     """One row per column: position, column_name, data_type, rows, non_null and
     ``distinct_values`` (exact) or ``approx_distinct`` (HLL estimate)."""
     fields = df.schema.fields
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, f in enumerate(fields):
-        aggs.append(F.count(F.col(f.name)).alias(f"_nn{i}"))
-        if approximate:
+    if approximate:
+        aggs = [F.count(F.lit(1)).alias("_rows")]
+        for i, f in enumerate(fields):
+            aggs.append(F.count(F.col(f.name)).alias(f"_nn{i}"))
             aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(_sketchable(f.name, f.dataType), HLL_LG_K))
                         .alias(f"_d{i}"))
-        else:
-            aggs.append(F.count_distinct(F.col(f.name)).alias(f"_d{i}"))
-    wide = df.agg(*aggs)
+        wide = df.agg(*aggs)
+    else:
+        wide = _exact_counts(df)
     entries = F.array(*[
         F.struct(F.lit(i + 1).alias("position"), F.lit(f.name).alias("column_name"),
                  F.lit(f.dataType.simpleString()).alias("data_type"),
