@@ -8,7 +8,7 @@ each starts from a fixed table:
 2. exact duplicates: keep one row of each text;
 3. near duplicates: keep one document of each group of similar texts;
 4. mixture: take every source to its target share, repeating small ones;
-5. tokens: encode the texts.
+5. tokens: encode the texts, and decode them again to show what the ids hold.
 
 All but the last return the columns of ``documents``.
 """
@@ -26,7 +26,7 @@ from cardwatch.session import work_root
 SHINGLE_WORDS = 3
 MAX_BITS = 2
 # executors still hold memory of the stages before when texts are encoded
-REMEMBERED_CHUNKS = 150_000
+REMEMBERED_CHUNKS = 60_000
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -53,9 +53,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The token ids of each document in the mix, and their number."""
+    """The token ids of each document in the mix, their number, and the text decoded from them."""
     share_package(spark)
-    return word_trie.encoded(docs, word_trie.word_model(), decode=False, chunks=REMEMBERED_CHUNKS)
+    return word_trie.encoded(docs, word_trie.word_model(), chunks=REMEMBERED_CHUNKS)
 
 
 STAGES = [

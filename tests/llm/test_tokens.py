@@ -93,3 +93,11 @@ def test_file_round_trip(ids):
     back, values = decode_ids(data)
     assert (back == lengths).all() and (values == ids).all()
     assert (decode_ids(data, 3, 1500)[1] == ids[3:1500]).all()
+
+
+def test_pipeline_decodes_what_it_encodes(spark, tokenizers_dir):
+    text = "Größe, and THE  other\nwords"
+    model = Tokenizer.from_file(os.path.join(tokenizers_dir, "word_bpe_49k.json"))
+    ids = model.encode(text, add_special_tokens=False).ids
+    row = corpus_pipeline.encode_tokens(spark, spark.createDataFrame([(1, text)], "doc_id long, text string"), "").first()
+    assert (row.ids, row.decoded) == (ids, model.decode(ids, skip_special_tokens=False))
