@@ -8,10 +8,29 @@ met for a while are forgotten, which costs time but never changes a result.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Sequence
 
 MAX_CHUNKS = 400_000
 
+_kept: dict[tuple, object] = {}
+
+
+def kept_model(build: Callable, *args) -> object:
+    """``build(*args)``, which the worker keeps from task to task until it needs another or forgets it."""
+    key = (build, *args)
+    if key not in _kept:
+        forget_models()
+        _kept[key] = build(*args)
+    return _kept[key]
+
+
+def forget_models() -> None:
+    """Free what earlier tasks of this worker kept; workers outlive the jobs they served."""
+    if _kept:
+        _kept.clear()
+        gc.collect()
+
 
 class ChunkCache:
     """Values of chunks, computed in bulk by ``compute(new_chunks) -> values``.

@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.llm.chunks import ChunkCache, in_parts
+from cardwatch.llm.chunks import ChunkCache, forget_models, in_parts
 from cardwatch.llm.language_id import fold, letters_of
 from cardwatch.llm.tables import corpus_table, free_name, staged
 
@@ -126,6 +126,7 @@ def fit_nonnegative(rows: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray
 
 def _slot_counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Documents of either kind that have each slot."""
+    forget_models()
     counts = np.zeros((2, 1 << SLOT_BITS), dtype=np.int64)
     for frame in frames:
         for text, toxic in zip(frame["text"], frame["toxic"]):
@@ -199,6 +200,7 @@ def score_column(model: ToxicityModel):
     """A column function: text to its score."""
     @F.pandas_udf("double")
     def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        forget_models()
         cache = ChunkCache(model.word_weights, limit=150_000)
         for texts in batches:
             margins: list[float] = []

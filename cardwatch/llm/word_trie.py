@@ -15,7 +15,6 @@ import json
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -24,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cardwatch.llm.chunks import ChunkCache, in_parts
+from cardwatch.llm.chunks import ChunkCache, in_parts, kept_model
 from cardwatch.llm.tables import corpus_table
 
 _SPACE = re.compile(r"\s")
@@ -257,12 +256,6 @@ class WordEncoder:
         return self.chunks.look_up([t.replace("\n", " ").split(" ") for t in texts])
 
 
-@lru_cache(maxsize=1)
-def _encoder(model: str, decode: bool, chunks: int) -> WordEncoder:
-    """The encoder of a worker, which keeps common chunks from task to task."""
-    return WordEncoder(model, chunks, decode)
-
-
 def encoded(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text", decode: bool = True,
             chunks: int = CHUNKS) -> DataFrame:
     """(doc_id, n_tokens, ids, decoded) for every row of ``docs``.
@@ -275,7 +268,7 @@ def encoded(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str =
     empty result.
     """
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = _encoder(model, decode, chunks)
+        encoder = kept_model(WordEncoder, model, chunks, decode)
         for frame in frames:
             start = 0
             # each part is handed on by itself, as ids and decoded texts are larger than the texts

@@ -12,6 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from cardwatch.llm import chunks
 from cardwatch.llm.token_files import decode_ids, encode_ids, read_token_files, write_token_files
 from cardwatch.llm.word_trie import encoded, encoded_documents
 
@@ -101,3 +102,12 @@ def test_pipeline_decodes_what_it_encodes(spark, tokenizers_dir):
     ids = model.encode(text, add_special_tokens=False).ids
     row = corpus_pipeline.encode_tokens(spark, spark.createDataFrame([(1, text)], "doc_id long, text string"), "").first()
     assert (row.ids, row.decoded) == (ids, model.decode(ids, skip_special_tokens=False))
+
+
+def test_a_worker_keeps_one_model():
+    first = chunks.kept_model(list, "ab")
+    assert chunks.kept_model(list, "ab") is first
+    chunks.kept_model(list, "cd")
+    assert chunks.kept_model(list, "ab") is not first
+    chunks.forget_models()
+    assert not chunks._kept
