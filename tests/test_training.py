@@ -8,7 +8,9 @@ import math
 import numpy as np
 import pytest
 from oracle import assert_same_rows, duck
+from pyspark.sql import functions as F
 
+from cardwatch.operators.current import current_payments
 from cardwatch.operators.ordering import with_seeded_split
 from cardwatch.operators import smote as S
 from cardwatch.operators.smote import TooFewMinorityRows, nearest_neighbours, smote
@@ -31,6 +33,34 @@ def test_split_is_repeatable_and_partition_independent(spark):
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
 
 
+@pytest.mark.parametrize("n", [0, 1, 9, 3000])
+def test_split_by_boundary_rows_equals_split_by_ranks(spark, n):
+    df = spark.range(n)
+    by_boundary = with_seeded_split(df, "id", 7, keys=df)
+    assert sorted(map(tuple, by_boundary.collect())) == sorted(map(tuple, with_seeded_split(df, "id", 7).collect()))
+    assert "Window" not in by_boundary._jdf.queryExecution().toString()
+
+
+def test_matrix_reads_the_feed_once(spark, sf0001, monkeypatch, scratch):
+    searched = []
+    monkeypatch.setattr(fd, "current_payments", lambda df: searched.append(1) or current_payments(df))
+    matrix, codes = T.period_ordinal_matrix(spark, sf0001, scratch)
+    assert len(searched) == 1
+    assert matrix.count() == duck(sf0001, f"SELECT count(*) AS n FROM ({fd.FRAUD_DATASET_SQL})").n[0]
+    assert_same_rows(codes, sf0001, T.ORDINAL_CODE_TABLE_SQL)
+
+
+def test_stored_payments_obey_versions_dated_elsewhere(spark):
+    # made-up payments: the newest version of 1 left the period, that of 2 entered it
+    at = "timestamp'{} 12:00:00'"
+    rows = [(1, "2024-04-05", 1), (1, "2024-07-01", 2), (2, "2023-01-01", 1), (2, "2024-04-06", 2), (3, "2024-03-05", 1)]
+    feed = spark.sql(" UNION ALL ".join(
+        f"SELECT {i}L AS id, {at.format(day)} AS payment_at, {at.format(f'2024-08-0{version}')} AS update_at" for i, day, version in rows))
+    for c in ("fk_card_id", "card_number", "fk_terminal_id", "terminal_name", "card_type", "card_model", "mcc", "amount", "fraud"):
+        feed = feed.withColumn(c, F.lit(1))
+    assert sorted(r.id for r in fd.stored_payments(feed, "2024-04-01", "2024-05-31").collect()) == [2, 3]
+
+
 def test_one_hot_matrix_features(spark, sf001):
     got = T.training_matrix_one_hot_job(spark, sf001).drop("split")
     sql = f"""WITH f AS ({fd.FRAUD_DATASET_SQL})
