@@ -128,3 +128,17 @@ def test_consolidating_an_empty_export(spark, sf0001, scratch):
     source = os.path.join(scratch, "parts")
     X.export_fraud_dataset(pay, term, source)
     assert X.consolidate_export(spark, source, os.path.join(scratch, "files"), scratch).count() == 0
+
+
+def test_lines_with_and_without_quotes_read_alike(spark, scratch):
+    # made-up lines; an older part names its columns in another order
+    with open(os.path.join(scratch, "a.csv"), "w", encoding="utf-8") as f:
+        f.write('id,mcc,card_type\n1,,A\n2,"x, ""y""",\n3,5732," B"\n')
+    with open(os.path.join(scratch, "b.csv"), "w", encoding="utf-8") as f:
+        f.write("card_type,id\nC,4\n")
+    good, quarantine = read_export(spark, scratch, FRAUD_DATASET)
+    got = sorted(tuple(r) for r in good.select("id", "mcc", "card_type").collect())
+    assert got == [(1, None, "A"), (2, 'x, "y"', None), (3, "5732", " B"), (4, None, "C")]
+    assert quarantine.count() == 0
+    # a large part is not gathered in one task to find its header
+    assert "SortMergeJoin" not in good._jdf.queryExecution().executedPlan().toString()
