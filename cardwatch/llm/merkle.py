@@ -113,20 +113,24 @@ def descended(trees: DataFrame, nodes: DataFrame, requests: DataFrame) -> DataFr
     """
     trees = trees.withColumn("top", F.col("digest"))
     levels = trees.agg(F.max("height")).first()[0] or 0
+    # a lone leaf is the top of its tree
+    found = trees.where(F.col("height") == 0).join(requests, "tree").select("request", "tree", "top", "path")
     here = trees.where(F.lit(False)).withColumn("rank", F.lit(0).cast("long"))
-    for level in range(levels, -1, -1):
+    for level in range(levels, 0, -1):
         here = here.unionByName(trees.where(F.col("height") == level).withColumn("rank", F.lit(0).cast("long")))
-        if level == 0:
-            break
-        steps = requests.select("tree", F.shiftright("rank", BITS * (level - 1)).alias("next")).distinct()
+        step = F.shiftright("rank", BITS * (level - 1)).alias("next")
+        # requests join above their leaf, so that a path is copied for each of them only where it is used
+        steps = requests.select("tree", step).distinct() if level > 1 else requests.select("tree", step, "request")
         digit = F.col("next").bitwiseAND(FAN_OUT - 1).cast("int")
         siblings = F.struct(F.array_join(F.slice("children", F.lit(1), digit), "").alias("before"),
                             F.array_join(F.slice("children", digit + 2, F.lit(FAN_OUT)), "").alias("after"))
-        here = (here.join(nodes.where(F.col("level") == level).drop("level"), "digest")
-                .join(steps.withColumn("rank", F.shiftright("next", BITS)), ["tree", "rank"])
-                .select("tree", "height", "top", F.col("next").alias("rank"), F.get("children", digit).alias("digest"),
-                        F.concat("path", F.array(siblings)).alias("path")))
-    return here.join(requests, ["tree", "rank"]).select("request", "tree", "top", "path")
+        taken = (here.join(nodes.where(F.col("level") == level).drop("level"), "digest")
+                 .join(steps.withColumn("rank", F.shiftright("next", BITS)), ["tree", "rank"])
+                 .withColumn("path", F.concat("path", F.array(siblings))))
+        if level == 1:
+            return found.unionByName(taken.select("request", "tree", "top", "path"))
+        here = taken.select("tree", "height", "top", F.col("next").alias("rank"), F.get("children", digit).alias("digest"), "path")
+    return found
 
 
 def folded(leaf: Column, path: Column) -> Column:
