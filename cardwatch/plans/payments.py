@@ -220,17 +220,18 @@ WHERE CAST(timezone('UTC', payment_at) AS DATE) BETWEEN DATE '2024-04-01' AND DA
 
 
 def build_card_latest_features(payment: DataFrame, terminal: DataFrame,
-                               cards: list[str] | None = None) -> DataFrame:
+                               cards: list[str] | None = None, current: bool = False) -> DataFrame:
     """Per card, its newest current payment that has a registered terminal,
     with velocity windows over all the card's payments and the unbounded gap
     to its previous payment. ``cards`` restricts the lookup to those card
-    numbers (exact text); a card without such a payment gives no row.
+    numbers (exact text); a card without such a payment gives no row. With
+    ``current``, ``payment`` holds one row per id already.
 
     The newest payment per card is an aggregate (``max_by``) that combines
     partially before the shuffle, so a hot card does not land in one task.
     """
-    cur = current_payments(payment).select("id", "card_number", "payment_at", "amount", "fk_terminal_id",
-                                           "card_model", "card_type")
+    cur = (payment if current else current_payments(payment)).select(
+        "id", "card_number", "payment_at", "amount", "fk_terminal_id", "card_model", "card_type")
     if cards is not None:
         cur = cur.where(F.col("card_number").isin(list(cards)))
     terms = terminal.select(F.col("id").alias("_t_id"), "coord_x", "coord_y")
