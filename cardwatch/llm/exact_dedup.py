@@ -130,6 +130,22 @@ def deduplicated(docs: DataFrame, is_new=None, id_col: str = "doc_id", text_col:
                     (F.col("row") == F.col("newest.row")).alias("kept")))
 
 
+def apart(rows: DataFrame, id_col: str, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``rows`` in two parts: those that may have one of the ``ids`` (column ``id``), and others that have none of them.
+
+    Filters of the ids are sent to every task, so the second part can stay
+    where it is. There are too many ids for that beyond :data:`SENT_KEYS`;
+    then all rows are in the first part.
+    """
+    n = ids.count()
+    if n > SENT_KEYS:
+        return rows, rows.where(F.lit(False))
+    ranges = 1 + n // FILTER_KEYS
+    key = F.xxhash64(id_col)
+    likely = _may_be_in(key_filters(ids, ranges, "id").toPandas())(key, F.pmod(key, F.lit(ranges)).cast("int"))
+    return rows.where(likely), rows.where(~likely)
+
+
 def _equal_texts(matches: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """The digests of matches whose two texts are equal byte by byte.
 
@@ -139,12 +155,7 @@ def _equal_texts(matches: DataFrame, docs: DataFrame, id_col: str, text_col: str
     their digest.
     """
     wanted = matches.select("digest", F.explode(F.array("old.doc_id", "new.doc_id")).alias("id")).distinct()
-    texts = docs.select(F.col(id_col).alias("of"), F.col(text_col).alias("text"))
-    n = 2 * matches.count()
-    if n <= SENT_KEYS:
-        ranges = 1 + n // FILTER_KEYS
-        likely = _may_be_in(key_filters(wanted, ranges, "id").toPandas())
-        texts = _with_key(texts, ranges, "of").where(likely("key", "range")).select("of", "text")
+    texts, _ = apart(docs.select(F.col(id_col).alias("of"), F.col(text_col).alias("text")), "of", wanted)
     found = (texts.join(wanted, texts["of"].eqNullSafe(wanted["id"])).select("digest", normal_form("text").alias("bytes"))
              .where(F.unhex(F.sha2("bytes", 256)) == F.col("digest")))
     return (found.groupBy("digest").agg(F.min("bytes").alias("low"), F.max("bytes").alias("high"))
@@ -158,14 +169,15 @@ def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     states = (rows.groupBy(F.col("doc_id").alias(key), F.col("digest").alias(digest))
               .agg(F.max("kept").alias("stays"), F.count(F.lit(1)).alias("rows")))
     changed = staged(states.where(~F.col("stays") | (F.col("rows") > 1)), "copies")
-    marked = docs.withColumn(digest + "_of", text_digest(F.col(text_col)))
+    touched, rest = apart(docs, id_col, changed.select(F.col(key).alias("id")))
+    marked = touched.withColumn(digest + "_of", text_digest(F.col(text_col)))
 
     def same(other: DataFrame):
         return marked[id_col].eqNullSafe(other[key]) & (marked[digest + "_of"] == other[digest])
 
     repeated = changed.where("stays")
     once = marked.join(repeated, same(repeated), "left_semi").dropDuplicates([id_col, digest + "_of"])
-    return marked.join(changed, same(changed), "left_anti").unionByName(once).drop(digest + "_of")
+    return rest.unionByName(marked.join(changed, same(changed), "left_anti").unionByName(once).drop(digest + "_of"))
 
 
 def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardwatch.llm.components import connected_components
+from cardwatch.llm.exact_dedup import apart
 from cardwatch.llm.tables import corpus_table, free_name, staged
 
 HASH_SEED = 42
@@ -156,11 +157,12 @@ def one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits:
     groups = near_duplicate_groups(docs.where(F.col(id_col).isNotNull()), shingle_words, max_bits, id_col, text_col)
     key = free_name("_id", docs)
     ids = groups.groupBy("doc_id").agg(F.min("component_id").alias("group"), F.count(F.lit(1)).alias("rows"))
-    dropped = ids.where(F.col("doc_id") != F.col("group")).select(F.col("doc_id").alias(key))
-    repeated = ids.where((F.col("doc_id") == F.col("group")) & (F.col("rows") > 1)).select(F.col("doc_id").alias(key))
-    rest = docs.join(dropped.unionByName(repeated), F.col(id_col) == F.col(key), "left_anti")
-    once = docs.join(repeated, F.col(id_col) == F.col(key), "left_semi").dropDuplicates([id_col])
-    return rest.unionByName(once)
+    changed = staged(ids.where((F.col("doc_id") != F.col("group")) | (F.col("rows") > 1))
+                     .select(F.col("doc_id").alias(key), (F.col("doc_id") == F.col("group")).alias("stays")), "near-copies")
+    touched, rest = apart(docs, id_col, changed.select(F.col(key).alias("id")))
+    unchanged = touched.join(changed, F.col(id_col) == F.col(key), "left_anti")
+    once = touched.join(changed.where("stays"), F.col(id_col) == F.col(key), "left_semi").dropDuplicates([id_col])
+    return rest.unionByName(unchanged).unionByName(once)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

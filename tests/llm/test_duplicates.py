@@ -10,7 +10,7 @@ import pytest
 import xxhash
 
 from cardwatch.llm.components import connected_components
-from cardwatch.llm.exact_dedup import deduplicated, without_copies
+from cardwatch.llm.exact_dedup import apart, deduplicated, without_copies
 from cardwatch.llm.fuse_filter import FuseFilter
 from cardwatch.llm.simhash import fingerprint, fingerprint_links, near_duplicate_groups, one_per_group
 
@@ -132,3 +132,12 @@ def test_grid_points_are_not_broadcast(spark):
     prints = spark.range(1000).selectExpr("xxhash64(id) AS f")
     plan = fingerprint_links(prints, "f")._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_only_rows_that_may_have_an_id_are_set_apart(spark):
+    rows = spark.range(10_000).selectExpr("nullif(id, 7) AS doc_id", "'text' AS text")
+    touched, rest = apart(rows, "doc_id", spark.range(0, 10_000, 500))
+    found = {r.doc_id for r in touched.collect()}
+    assert found >= set(range(0, 10_000, 500)) and len(found) < 200
+    assert touched.count() + rest.count() == 10_000
+    assert "Exchange" not in rest._jdf.queryExecution().executedPlan().toString()
